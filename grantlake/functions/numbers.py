@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from grantlake.functions.text import clean_text
+from grantlake.functions.text import _col, clean_text
 
 # An optional sign, digits with an optional decimal point, an optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -25,19 +25,19 @@ def is_number_text(c: Column | str) -> Column:
     return F.coalesce(clean_text(c).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def to_number(c: Column | str) -> Column:
+def to_number(c: Column | str, *, cleaned: bool = False) -> Column:
     """Text to DOUBLE; anything that is not a plain or exponent decimal is NULL."""
-    t = clean_text(c)
+    t = _col(c) if cleaned else clean_text(c)
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
-def to_integer(c: Column | str) -> Column:
+def to_integer(c: Column | str, *, cleaned: bool = False) -> Column:
     """Text to BIGINT: integer text, or decimal text truncated toward zero.
 
     ``' 12 '`` gives 12, ``'36.0'`` gives 36, ``'-12.9'`` gives -12; exponent
     forms, words and overflowing values give NULL.
     """
-    t = clean_text(c)
+    t = _col(c) if cleaned else clean_text(c)
     sign = F.regexp_extract(t, r"^([+-]?)", 1)
     whole = F.regexp_extract(t, r"^[+-]?([0-9]*)", 1)
     truncated = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole))

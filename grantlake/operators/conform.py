@@ -17,7 +17,7 @@ from pyspark.sql.types import NumericType
 
 from grantlake.functions.dates import LOAD_FORMATS, lenient_date
 from grantlake.functions.numbers import to_integer, to_number
-from grantlake.functions.programme import call_year, programme_label
+from grantlake.functions.programme import call_token_list, call_year, programme_family, refine_label
 from grantlake.functions.text import clean_text
 from grantlake.operators.dedupe import last_per_key
 
@@ -116,6 +116,7 @@ GRANT_LINEAGE = ["dump_file", "row_no"]
 
 
 def _convert(df: DataFrame, header: str | None, kind: str) -> Column:
+    """One stored column from a raw header (single-step form)."""
     if header is None:
         return F.lit(None).cast(KIND_TYPES[kind])
     field = df.schema[header]
@@ -131,6 +132,35 @@ def _convert(df: DataFrame, header: str | None, kind: str) -> Column:
     return clean_text(src)
 
 
+def _two_step(df: DataFrame, specs: list[tuple[str, str | None, str]]) -> tuple[list[Column], list[Column]]:
+    """Stored columns in two projections: clean every cell, then type it.
+
+    Splitting keeps each generated function small, and every typed reading
+    reuses the cleaned text instead of stripping the raw cell again.
+    """
+    first: list[Column] = []
+    second: list[Column] = []
+    for name, header, kind in specs:
+        if header is None:
+            second.append(F.lit(None).cast(KIND_TYPES[kind]).alias(name))
+            continue
+        src = F.col(f"`{header}`")
+        if isinstance(df.schema[header].dataType, NumericType):
+            first.append(src.cast(KIND_TYPES[kind] if kind in ("int", "real") else "string").alias(name))
+            second.append(F.col(name))
+            continue
+        first.append(clean_text(src).alias(name))
+        if kind == "int":
+            second.append(to_integer(F.col(name), cleaned=True).alias(name))
+        elif kind == "real":
+            second.append(to_number(F.col(name), cleaned=True).alias(name))
+        elif kind == "date":
+            second.append(lenient_date(F.col(name), LOAD_FORMATS, cleaned=True).alias(name))
+        else:
+            second.append(F.col(name))
+    return first, second
+
+
 def _present(df: DataFrame, headers: Sequence[str]) -> str | None:
     names = set(df.columns)
     for h in headers:
@@ -139,23 +169,28 @@ def _present(df: DataFrame, headers: Sequence[str]) -> str | None:
     return None
 
 
-def project_columns(df: DataFrame) -> list[Column]:
-    """Stored project columns read from an export frame, in stored order."""
-    return [
-        _convert(df, _present(df, [header]), kind).alias(name)
-        for name, header, kind in PROJECT_COLUMNS
-    ]
+def _project_specs(df: DataFrame) -> list[tuple[str, str | None, str]]:
+    return [(name, _present(df, [header]), kind) for name, header, kind in PROJECT_COLUMNS]
 
 
 def with_project_derived(df: DataFrame) -> DataFrame:
-    """Add start and end year, programme label and call year to stored columns."""
-    start_year = F.year("start_date").cast("bigint")
-    return df.select(
+    """Add start and end year, programme label and call year to stored columns.
+
+    The programme family is projected on its own first: it is the largest
+    expression and the label refinement reads it three times.
+    """
+    years = df.select(
         "*",
-        start_year.alias("start_year"),
+        F.year("start_date").cast("bigint").alias("start_year"),
         F.year("end_date").cast("bigint").alias("end_year"),
-        programme_label(F.col("programme_code"), F.col("call_identifier")).alias("programme_label"),
-        call_year(F.col("call_identifier"), start_year).alias("call_year"),
+        programme_family(F.col("programme_code"), F.col("call_identifier")).alias("_family"),
+    )
+    return years.select(
+        *df.columns,
+        "start_year",
+        "end_year",
+        refine_label(F.col("_family"), call_token_list(F.col("call_identifier"))).alias("programme_label"),
+        call_year(F.col("call_identifier"), F.col("start_year")).alias("call_year"),
     )
 
 
@@ -166,7 +201,9 @@ def conform_projects(export: DataFrame) -> DataFrame:
     in front so a later step can order and audit the rows.
     """
     lineage = [c for c in PROJECT_LINEAGE if c in export.columns]
-    return with_project_derived(export.select(*lineage, *project_columns(export)))
+    first, second = _two_step(export, _project_specs(export))
+    cleaned = export.select(*lineage, *first)
+    return with_project_derived(cleaned.select(*lineage, *second))
 
 
 def current_projects(export: DataFrame) -> DataFrame:
@@ -180,18 +217,19 @@ def current_projects(export: DataFrame) -> DataFrame:
     return conform_projects(winners)
 
 
-def grant_columns(df: DataFrame) -> list[Column]:
-    """Stored grant columns read from a dump frame, in stored order."""
-    return [
-        _convert(df, _present(df, headers), kind).alias(name)
-        for name, headers, kind in GRANT_COLUMNS
-    ]
+def _grant_specs(df: DataFrame) -> list[tuple[str, str | None, str]]:
+    return [(name, _present(df, headers), kind) for name, headers, kind in GRANT_COLUMNS]
+
+
+def _conform_grant_rows(df: DataFrame, keep: list[str]) -> DataFrame:
+    first, second = _two_step(df, _grant_specs(df))
+    return df.select(*keep, *first).select(*keep, *second)
 
 
 def conform_grants_all(dump: DataFrame) -> DataFrame:
     """Every dump row in stored types, lineage kept; nothing dropped."""
     lineage = [c for c in GRANT_LINEAGE if c in dump.columns]
-    return dump.select(*lineage, *grant_columns(dump))
+    return _conform_grant_rows(dump, lineage)
 
 
 def current_grants(dump: DataFrame) -> DataFrame:
@@ -204,4 +242,4 @@ def current_grants(dump: DataFrame) -> DataFrame:
     keyed = dump.withColumn("_key", _convert(dump, key_header, "int"))
     order = [c for c in GRANT_LINEAGE if c in dump.columns]
     winners = last_per_key(keyed, "_key", order)
-    return winners.select(*order, *grant_columns(winners))
+    return _conform_grant_rows(winners, order)

@@ -31,6 +31,7 @@ from grantlake.functions.programme import (
     programme_label as programme_label_expr,
 )
 from grantlake.functions.text import clean_text
+from grantlake.operators.conform import conform_projects as conform_rows
 from grantlake.operators.conform import current_grants, current_projects
 from grantlake.operators.dedupe import drop_null_keys as keep_keyed
 from grantlake.operators.dedupe import last_per_key
@@ -484,3 +485,53 @@ def current_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataF
         current_projects(read_table(spark, base_dir, PROJECT_EXPORT)),
         current_grants(read_table(spark, base_dir, GRANT_DUMP)),
     )
+
+# ------------------------------------------------------------------ conform
+
+CONFORM_PROJECT_COLUMNS = [
+    "source_file", "row_no", "id", "title", "status", "total_cost", "ec_max_contribution",
+    "duration", "start_date", "end_date", "start_year", "end_year", "programme_label", "call_year",
+]
+
+
+def conform_projects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every export row cleaned, typed and labelled; no row dropped."""
+    return conform_rows(read_table(spark, base_dir, PROJECT_EXPORT)).select(*CONFORM_PROJECT_COLUMNS)
+
+
+_LABEL_SQL = f"CASE ({_FAMILY_SQL}) WHEN 'ERC' THEN ({_ERC_CASE}) WHEN 'MSCA' THEN ({_MSCA_CASE}) ELSE ({_FAMILY_SQL}) END"
+
+CONFORM_PROJECTS_SQL = f"""
+WITH p AS (
+  SELECT source_file, row_no, id, {duck.clean('title')} AS title, {duck.clean('status')} AS status,
+    {duck.number('totalCost')} AS total_cost, {duck.number('ecMaxContribution')} AS ec_max_contribution,
+    {duck.integer('duration')} AS duration, {duck.date('startDate')} AS start_date, {duck.date('endDate')} AS end_date,
+    {duck.clean('programme_code')} AS programme_code, {duck.clean('call_identifier')} AS call_identifier
+  FROM project_export
+)
+SELECT source_file, row_no, id, title, status, total_cost, ec_max_contribution, duration, start_date, end_date,
+  year(start_date)::BIGINT AS start_year, year(end_date)::BIGINT AS end_year, {_LABEL_SQL} AS programme_label,
+  coalesce(try_cast(nullif(regexp_extract(p.call_identifier, '(20[0-9]{{2}})', 1), '') AS BIGINT),
+           year(start_date)) AS call_year
+FROM p
+"""
+
+CONFORM_GRANT_COLUMNS = [
+    "project_number", "call", "call_year", "researcher", "host_institution", "panel",
+    "grant_type", "eu_contribution", "start_date", "end_date",
+]
+
+
+def conform_grants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current grants cleaned and typed: keyless rows dropped, last row per key."""
+    return current_grants(read_table(spark, base_dir, GRANT_DUMP)).select(*CONFORM_GRANT_COLUMNS)
+
+
+CONFORM_GRANTS_SQL = f"""
+SELECT project_number, {duck.clean('call')} AS call, {duck.integer('call_year')} AS call_year,
+  {duck.clean('researcher')} AS researcher, {duck.clean('host_institution')} AS host_institution,
+  {duck.clean('panel')} AS panel, {duck.clean('grant_type')} AS grant_type,
+  {duck.number('eu_contribution')} AS eu_contribution, {duck.date('start_date')} AS start_date,
+  {duck.date('end_date')} AS end_date
+FROM {duck.CURRENT_GRANTS}
+"""

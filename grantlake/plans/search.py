@@ -703,3 +703,32 @@ SELECT line::INTEGER AS line, coalesce(source_file, '') AS source_file, coalesce
   coalesce(language, '') AS language
 FROM (SELECT *, row_number() OVER (ORDER BY batch_no, row_no) AS line FROM project_export) WHERE line <= 10
 """
+
+
+# ---------------------------------------------------------------- flagship
+
+
+def matched_recent_at(
+    spark: SparkSession, base_dir: str, institution: str = "KUN", since_year: int = 2024
+) -> DataFrame:
+    """Projects with a grant, starting in ``since_year`` or later, at one institution.
+
+    The everyday question of the search page, answered over the whole view
+    and numbered newest first.
+    """
+    spec = FilterSpec(erc_only=True, year_from=since_year, institution=institution)
+    hits = apply_filter(build_enriched(spark, base_dir), spec).select(
+        "id", "acronym", "title", "start_year", "institution", "erc_pi", "erc_panel"
+    )
+    ranked = positions(hits, [], [F.col("start_year").desc_nulls_last(), F.col("id").desc()])
+    return ranked.select("position", "id", "acronym", "title", "start_year", "institution", "erc_pi", "erc_panel")
+
+
+MATCHED_RECENT_AT_SQL = (
+    ENRICHED_CTE
+    + """
+SELECT row_number() OVER (ORDER BY start_year DESC NULLS LAST, id DESC)::BIGINT AS position,
+       id, acronym, title, start_year, institution, erc_pi, erc_panel
+FROM enriched WHERE is_erc = 1 AND start_year >= 2024 AND institution = 'KUN'
+"""
+)
