@@ -102,29 +102,46 @@ def call_tokens(call: Column | str) -> Column:
     return F.array_sort(F.array_distinct(call_token_list(call)))
 
 
-def programme_family(code: Column | str, call: Column | str) -> Column:
-    """Coarse funding family of a (cleaned) programme code and call identifier.
+def _family_cases(code: Column | str, call: Column | str, erc: Column | None, msca: Column | None) -> Column:
+    """The family rules as one expression; ERC and MSCA branches may be refined.
 
-    1. Longest known prefix of the code with its trailing dots removed.
-    2. Else the first call keyword found in the upper-cased call.
-    3. Else the code up to its first '-' or '.'; else NULL.
+    ``erc`` and ``msca`` replace the plain family names in their branches,
+    so the label is a single CASE and the family is never evaluated twice.
     """
     code_c = _col(code)
+    norm = F.rtrim(code_c, F.lit("."))
     call_up = F.upper(_col(call))
-    norm = F.regexp_replace(code_c, r"\.+$", "")
+
+    def value(label: str) -> Column:
+        if label == "ERC" and erc is not None:
+            return erc
+        if label == "MSCA" and msca is not None:
+            return msca
+        return F.lit(label)
+
     by_prefix = None
     for prefix in sorted(PROGRAMME_PREFIXES, key=len, reverse=True):
         cond = norm.startswith(F.lit(prefix))
-        label = F.lit(PROGRAMME_PREFIXES[prefix])
-        by_prefix = F.when(cond, label) if by_prefix is None else by_prefix.when(cond, label)
+        val = value(PROGRAMME_PREFIXES[prefix])
+        by_prefix = F.when(cond, val) if by_prefix is None else by_prefix.when(cond, val)
     by_call = None
     for keyword, label in CALL_KEYWORDS:
         cond = call_up.contains(F.lit(keyword))
-        by_call = F.when(cond, F.lit(label)) if by_call is None else by_call.when(cond, F.lit(label))
+        by_call = F.when(cond, value(label)) if by_call is None else by_call.when(cond, value(label))
     root = F.nullif(F.regexp_extract(code_c, r"^([^.-]*)", 1), F.lit(""))
     return F.coalesce(by_prefix, by_call, root)
 
 
+def programme_family(code: Column | str, call: Column | str) -> Column:
+    """Coarse funding family of a (cleaned) programme code and call identifier.
+
+    1. Longest known prefix of the code with its trailing dots removed.
+    2. Else the first call keyword found in the upper-cased call.
+    3. Else the code up to its first '-' or '.'; else NULL.
+    """
+    return _family_cases(code, call, None, None)
+
+
 def erc_sublabel(tokens: Column) -> Column:
     """'ERC StG' ... 'ERC PoC' for the first grant-type token present, else 'ERC'."""
     out = None
@@ -156,7 +173,8 @@ def refine_label(family: Column, tokens: Column) -> Column:
 
 def programme_label(code: Column | str, call: Column | str) -> Column:
     """Programme label of a (cleaned) code and call: family, refined."""
-    return refine_label(programme_family(code, call), call_token_list(call))
+    tokens = call_token_list(call)
+    return _family_cases(code, call, erc_sublabel(tokens), msca_sublabel(tokens))
 
 
 def call_year(call: Column | str, start_year: Column) -> Column:

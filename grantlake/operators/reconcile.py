@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.functions.dates import READ_FORMATS, lenient_timestamp
-from grantlake.functions.numbers import to_number
 from grantlake.functions.text import clean_text
 
 TAGS = ["both", "grant_only", "project_only"]
@@ -55,16 +53,6 @@ def prefer_raw(first: Column, second: Column) -> Column:
     return F.when(clean_text(first).isNotNull(), first).otherwise(second)
 
 
-def chosen_timestamp(first: Column, second: Column) -> Column:
-    """Choose the date text first, then parse: a bad preferred date is NULL."""
-    return lenient_timestamp(prefer_raw(first, second), READ_FORMATS)
-
-
-def chosen_number(first: Column, second: Column) -> Column:
-    """Choose the number text first, then read it: bad preferred text is NULL."""
-    return to_number(prefer_raw(first, second))
-
-
 def provenance_counts(reconciled: DataFrame) -> DataFrame:
     """Rows per source tag (zeros included) and the total, in one aggregate."""
     agg = reconciled.agg(

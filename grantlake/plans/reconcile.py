@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 from grantlake.functions.institutions import matches_any_marker, read_markers
 from grantlake.operators.dedupe import last_per_key
 from grantlake.operators.enrich import DEFAULT_BASE_URL, project_url
-from grantlake.operators.reconcile import (
-    chosen_number,
-    chosen_timestamp,
-    outer_reconcile,
-    prefer,
-    provenance_counts,
-)
+from grantlake.functions.dates import READ_FORMATS, lenient_timestamp
+from grantlake.functions.numbers import to_number
+from grantlake.functions.text import clean_text
+from grantlake.operators.reconcile import outer_reconcile, prefer, prefer_raw, provenance_counts
 from grantlake.plans import duck
 from grantlake.plans.classify import _GRANT_TYPE_CASE, grant_type_from_topic
 from grantlake.session import work_dir
@@ -69,25 +66,40 @@ def consolidated(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_BAS
     projects = projects.where(matches_any_marker("org_names", project_rules))
     rec = outer_reconcile(grants, projects, "project_number", "id")
     g, p = F.col, F.col
-    return rec.select(
+    chosen = rec.select(
         "project_id",
         "source",
         prefer(g("g_acronym"), p("p_acronym")).alias("acronym"),
         prefer(p("p_title"), g("g_project_title")).alias("title"),
         prefer(g("g_call"), p("p_call_identifier")).alias("call"),
-        chosen_timestamp(p("p_startDate"), g("g_start_date")).alias("start_date"),
-        chosen_timestamp(p("p_endDate"), g("g_end_date")).alias("end_date"),
-        chosen_number(p("p_ecMaxContribution"), g("g_eu_contribution")).alias("eu_contribution"),
-        grant_type_from_topic(prefer(g("g_grant_type"), F.lit(None)), p("p_topic_title")).alias("grant_type"),
+        clean_text(prefer_raw(p("p_startDate"), g("g_start_date"))).alias("_start"),
+        clean_text(prefer_raw(p("p_endDate"), g("g_end_date"))).alias("_end"),
+        clean_text(prefer_raw(p("p_ecMaxContribution"), g("g_eu_contribution"))).alias("_eu"),
+        clean_text(g("g_grant_type")).alias("_grant_type"),
+        p("p_topic_title").alias("_topic"),
         prefer(p("p_objective"), g("g_abstract")).alias("objective"),
         prefer(p("p_frameworkProgramme"), g("g_programme")).alias("framework_programme"),
-        prefer(g("g_researcher"), F.lit(None)).alias("principal_investigator"),
-        prefer(g("g_host_institution"), F.lit(None)).alias("host_institutions"),
-        prefer(p("p_org_names"), F.lit(None)).alias("org_names"),
-        F.coalesce(
-            F.when(prefer(g("g_project_link"), F.lit(None)).isNotNull(), g("g_project_link")),
-            project_url(F.col("project_id"), base_url),
-        ).alias("project_url"),
+        clean_text(g("g_researcher")).alias("principal_investigator"),
+        clean_text(g("g_host_institution")).alias("host_institutions"),
+        clean_text(p("p_org_names")).alias("org_names"),
+        F.when(clean_text(g("g_project_link")).isNotNull(), g("g_project_link")).alias("_link"),
+    )
+    return chosen.select(
+        "project_id",
+        "source",
+        "acronym",
+        "title",
+        "call",
+        lenient_timestamp(F.col("_start"), READ_FORMATS, cleaned=True).alias("start_date"),
+        lenient_timestamp(F.col("_end"), READ_FORMATS, cleaned=True).alias("end_date"),
+        to_number(F.col("_eu"), cleaned=True).alias("eu_contribution"),
+        grant_type_from_topic(F.col("_grant_type"), F.col("_topic")).alias("grant_type"),
+        "objective",
+        "framework_programme",
+        "principal_investigator",
+        "host_institutions",
+        "org_names",
+        F.coalesce(F.col("_link"), project_url(F.col("project_id"), base_url)).alias("project_url"),
     )
 
 
