@@ -130,3 +130,14 @@ def test_table_folders_round_trip(spark):
         empty_path = os.path.join(base, fmt + "_empty")
         write_table(df.limit(0), empty_path, fmt)
         assert read_table_folder(spark, empty_path, fmt, df.schema).count() == 0
+
+
+def test_repeated_json_keys_keep_the_last_value(spark):
+    members = spark.createDataFrame(
+        [("d.zip", "json.zip/dup.json", 0, '{"id": "1", "acronym": "A", "acronym": "B"}')], MEMBERS
+    )
+    parsed = parsed_json_members(members)
+    assert json_rejects(parsed).count() == 0
+    row = json_record_rows(parsed).select(record_text("record", "acronym")).first()
+    assert row[0] == "B"
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
