@@ -73,6 +73,7 @@ class Warehouse:
     """Folder layout of one generation of tables."""
 
     root: str
+    last_log_id: int | None = None
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -113,8 +114,15 @@ def append_audit(
     note: str | None,
     run_timestamp: dt.datetime | None = None,
 ) -> None:
-    """Append one audit row per row of ``counts`` (after the data is written)."""
-    start = read_audit(spark, wh).agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("m")).first()["m"]
+    """Append one audit row per row of ``counts`` (after the data is written).
+
+    The last log id is read from the log once per run and counted on from
+    there; one writer per warehouse is assumed.
+    """
+    if wh.last_log_id is None:
+        wh.last_log_id = read_audit(spark, wh).agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("m")).first()["m"]
+    start = wh.last_log_id
+    wh.last_log_id = start + 1
     ts = run_timestamp or _now()
     row = counts.select(
         (F.lit(start) + F.lit(1)).cast("bigint").alias("log_id"),
