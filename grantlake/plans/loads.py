@@ -527,3 +527,61 @@ SEMI_RESTRICT_SQL = """
 SELECT dump_file, row_no, project_number FROM grant_dump
 WHERE project_number IN (SELECT id FROM project_export WHERE id IS NOT NULL)
 """
+
+
+# ------------------------------------------------------ staged upsert, audit
+
+
+def staged_upsert(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Stage the newest landed export file and upsert it onto the earlier files.
+
+    The table before the upsert holds, per id, the last row of every earlier
+    file; the newest file is staged whole (repeats included) and its last
+    row per id replaces the stored row.  Returns every key with the file and
+    line of its row and whether the file inserted, updated or kept it.
+    """
+    wh = Warehouse(warehouse or work_dir(spark, "staged_upsert"))
+    export = read_table(spark, base_dir, PROJECT_EXPORT)
+    files = landed_files(export)
+    if not files:
+        return spark.createDataFrame([], "id bigint, source_file string, row_no bigint, origin string")
+    newest, _ = files[-1]
+    earlier = [f for f, _ in files[:-1]]
+    target = current_projects(export.where(F.col("source_file").isin(earlier))) if earlier else None
+    staged = _write(conform_projects(export.where(F.col("source_file") == newest)), wh.new_version("staging"))
+    batch = last_per_key(staged, "id", ["row_no"])
+    if target is None:
+        result = batch.withColumn("origin", F.lit("inserted"))
+    else:
+        result = upsert(target.select(*batch.columns), batch, "id", origin="origin")
+    return result.select("id", "source_file", F.col("row_no").cast("bigint"), "origin")
+
+
+STAGED_UPSERT_SQL = """
+WITH newest AS (SELECT source_file FROM project_export ORDER BY batch_no DESC, source_file DESC LIMIT 1),
+t AS (
+  SELECT * FROM project_export WHERE id IS NOT NULL AND source_file NOT IN (SELECT source_file FROM newest)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_no DESC, row_no DESC) = 1
+), b AS (
+  SELECT * FROM project_export WHERE id IS NOT NULL AND source_file IN (SELECT source_file FROM newest)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY row_no DESC) = 1
+)
+SELECT coalesce(b.id, t.id) AS id,
+  CASE WHEN b.id IS NOT NULL THEN b.source_file ELSE t.source_file END AS source_file,
+  CASE WHEN b.id IS NOT NULL THEN b.row_no ELSE t.row_no END AS row_no,
+  CASE WHEN b.id IS NULL THEN 'kept' WHEN t.id IS NULL THEN 'inserted' ELSE 'updated' END AS origin
+FROM t FULL OUTER JOIN b ON t.id = b.id
+"""
+
+
+def audit_log(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Apply every landed export file and dump file as deltas; return the audit log.
+
+    One append-only log row per applied file, written after the file's data:
+    run time, source file, table, rows read, inserted and updated, dropped
+    keyless rows and a note.
+    """
+    root = warehouse or work_dir(spark, "audit_log")
+    delta_projects(spark, base_dir, warehouse=root).collect()
+    delta_grants(spark, base_dir, warehouse=root).collect()
+    return read_audit(spark, Warehouse(root))

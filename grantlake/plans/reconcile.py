@@ -161,3 +161,100 @@ SELECT t.tag, (CASE WHEN t.tag = 'total' THEN (SELECT count(*) FROM rec)
 FROM (VALUES ('both'), ('grant_only'), ('project_only'), ('total')) t(tag)
 """
 )
+
+
+# ------------------------------------------------- the consolidation, in steps
+
+# Column order of the consolidated table: identity, people and type, dates and
+# money, programme, text, institutions, link.
+RESHAPED_COLUMNS = [
+    "project_id", "source", "acronym", "principal_investigator", "title", "grant_type",
+    "start_date", "end_date", "eu_contribution", "call", "framework_programme", "objective",
+    "host_institutions", "org_names", "project_url",
+]
+
+
+def _filtered_sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    markers = read_ordered(spark, base_dir, INSTITUTION_MARKERS)
+    grants, projects = _current_sides(spark, base_dir)
+    grants = grants.where(matches_any_marker("host_institution", read_markers(markers, "grant_filter")))
+    projects = projects.where(matches_any_marker("org_names", read_markers(markers, "project_filter")))
+    return grants, projects
+
+
+def prefix_and_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both filtered sources side by side on the numeric key, columns prefixed.
+
+    Grant columns carry ``g_`` and project columns ``p_``, so equally named
+    columns (acronym, title, call year) stay apart until they are coalesced.
+    """
+    grants, projects = _filtered_sides(spark, base_dir)
+    return outer_reconcile(grants, projects, "project_number", "id")
+
+
+def coalesce_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The eight preferred/fallback column pairs, chosen before any parsing."""
+    rec = prefix_and_key(spark, base_dir)
+    g = p = F.col
+    return rec.select(
+        "project_id",
+        "source",
+        prefer(g("g_acronym"), p("p_acronym")).alias("acronym"),
+        prefer(p("p_title"), g("g_project_title")).alias("title"),
+        prefer(p("p_objective"), g("g_abstract")).alias("objective"),
+        prefer(p("p_startDate"), g("g_start_date")).alias("start_date"),
+        prefer(p("p_endDate"), g("g_end_date")).alias("end_date"),
+        prefer(p("p_ecMaxContribution"), g("g_eu_contribution")).alias("eu_contribution"),
+        prefer(p("p_frameworkProgramme"), g("g_programme")).alias("framework_programme"),
+        prefer(g("g_call"), p("p_call_identifier")).alias("call"),
+    )
+
+
+def reshape_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The consolidated table with its columns named and ordered for reading."""
+    return consolidated(spark, base_dir).select(*RESHAPED_COLUMNS)
+
+
+_FILTERED_CTE = CONSOLIDATE_CTE[: CONSOLIDATE_CTE.index(", rec AS (")]
+
+COALESCE_SOURCES_SQL = (
+    _FILTERED_CTE
+    + f"""
+SELECT coalesce(g.project_number, p.id) AS project_id,
+  CASE WHEN g.project_number IS NOT NULL AND p.id IS NOT NULL THEN 'both'
+       WHEN g.project_number IS NOT NULL THEN 'grant_only' ELSE 'project_only' END AS source,
+  {_prefer_sql('g.acronym', 'p.acronym')} AS acronym,
+  {_prefer_sql('p.title', 'g.project_title')} AS title,
+  {_prefer_sql('p.objective', 'g.abstract')} AS objective,
+  {_prefer_sql('p.startDate', 'g.start_date')} AS start_date,
+  {_prefer_sql('p.endDate', 'g.end_date')} AS end_date,
+  {_prefer_sql('p.ecMaxContribution', 'g.eu_contribution')} AS eu_contribution,
+  {_prefer_sql('p.frameworkProgramme', 'g.programme')} AS framework_programme,
+  {_prefer_sql('g.call', 'p.call_identifier')} AS call
+FROM g FULL OUTER JOIN p ON g.project_number = p.id
+"""
+)
+
+RESHAPE_COLUMNS_SQL = (
+    _FILTERED_CTE
+    + f"""
+SELECT coalesce(g.project_number, p.id) AS project_id,
+  CASE WHEN g.project_number IS NOT NULL AND p.id IS NOT NULL THEN 'both'
+       WHEN g.project_number IS NOT NULL THEN 'grant_only' ELSE 'project_only' END AS source,
+  {_prefer_sql('g.acronym', 'p.acronym')} AS acronym,
+  {duck.clean('g.researcher')} AS principal_investigator,
+  {_prefer_sql('p.title', 'g.project_title')} AS title,
+  coalesce({duck.clean('g.grant_type')}, {_GRANT_TYPE_CASE}) AS grant_type,
+  {duck.timestamp(_prefer_raw_sql('p.startDate', 'g.start_date'))} AS start_date,
+  {duck.timestamp(_prefer_raw_sql('p.endDate', 'g.end_date'))} AS end_date,
+  {duck.number(_prefer_raw_sql('p.ecMaxContribution', 'g.eu_contribution'))} AS eu_contribution,
+  {_prefer_sql('g.call', 'p.call_identifier')} AS call,
+  {_prefer_sql('p.frameworkProgramme', 'g.programme')} AS framework_programme,
+  {_prefer_sql('p.objective', 'g.abstract')} AS objective,
+  {duck.clean('g.host_institution')} AS host_institutions,
+  {duck.clean('p.org_names')} AS org_names,
+  CASE WHEN {duck.clean('g.project_link')} IS NOT NULL THEN g.project_link
+       ELSE '{DEFAULT_BASE_URL}' || CAST(coalesce(g.project_number, p.id) AS VARCHAR) END AS project_url
+FROM g FULL OUTER JOIN p ON g.project_number = p.id
+"""
+)

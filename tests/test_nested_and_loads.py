@@ -110,3 +110,13 @@ def test_streaming_restart_gives_the_same_table(spark, odd):
     again = sorted(tuple(r) for r in streams.stream_grant_upsert(spark, odd, work=work).collect())
     assert first == again
     assert len(complete_versions(spark, os.path.join(work, "grants"))) == 1
+
+
+def test_audit_log_has_one_row_per_applied_file(spark, odd):
+    log = loads.audit_log(spark, odd, warehouse=work_dir(spark, "audit_test")).collect()
+    assert sorted(r["log_id"] for r in log) == list(range(1, len(log) + 1))
+    assert {r["table_name"] for r in log} == {"projects", "grants"}
+    assert all(r["rows_inserted"] + r["rows_updated"] + (r["rows_dropped"] or 0) >= 0 for r in log)
+    projects = [r for r in log if r["table_name"] == "projects"]
+    first = min(projects, key=lambda r: r["log_id"])
+    assert first["rows_updated"] == 0
