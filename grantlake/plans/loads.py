@@ -517,8 +517,17 @@ FROM t FULL OUTER JOIN b ON t.key = b.key
 
 
 def semi_restrict(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Grant rows whose key is a known project id, each row once."""
-    ids = read_table(spark, base_dir, PROJECT_EXPORT).select(F.col("id").alias("project_number"))
+    """Grant rows whose key is a known project id, each row once.
+
+    The known ids are made distinct first (partial aggregation map-side), so
+    an id repeated across many export rows costs one row per task.
+    """
+    ids = (
+        read_table(spark, base_dir, PROJECT_EXPORT)
+        .select(F.col("id").alias("project_number"))
+        .where(F.col("project_number").isNotNull())
+        .distinct()
+    )
     dump = read_table(spark, base_dir, GRANT_DUMP)
     return dump.join(ids, "project_number", "left_semi").select("dump_file", "row_no", "project_number")
 

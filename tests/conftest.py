@@ -18,7 +18,7 @@ def data_root() -> str:
 def spark():
     ckpt = tempfile.mkdtemp(prefix="grantlake-test-ckpt-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[*]")
         .appName("grantlake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
