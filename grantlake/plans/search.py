@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.institutions import read_markers
@@ -397,12 +397,35 @@ def _sort_text(sort: Column) -> Column:
     return out
 
 
+# Deepest page end ranked with a per-request top-k; deeper pages use the
+# distributed ranking.  Spark keeps a literal top-k per request inside each
+# map task (a partial window group limit) up to this size.
+TOP_K_PER_REQUEST = 1000
+
+
 def search_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ordered project ids of the requested page of every valid search request."""
+    """Ordered project ids of the requested page of every valid search request.
+
+    Requests whose page ends within the first ``TOP_K_PER_REQUEST`` ranks
+    keep only that many rows per request and task before the shuffle (an
+    exact top-k: later ranks cannot reach the page).  Deeper pages rank all
+    their matches with the distributed sort.
+    """
     view = build_enriched(spark, base_dir)
     reqs = parsed_requests(spark, base_dir).where((F.col("kind") == "search") & F.col("valid"))
-    matches = with_sort_keys(match_requests(view, reqs, SORTABLE), F.col("sort"))
-    ranked = positions(matches, ["request_id"], _sort_keys(F.col("direction")))
+    page_end = F.col("page") * F.col("page_size")
+    shallow = reqs.where(page_end <= TOP_K_PER_REQUEST)
+    deep = reqs.where(page_end > TOP_K_PER_REQUEST)
+    order = _sort_keys(F.col("direction"))
+    w = Window.partitionBy("request_id").orderBy(*order)
+    ranked = (
+        with_sort_keys(match_requests(view, shallow, SORTABLE), F.col("sort"))
+        .withColumn("position", F.row_number().over(w).cast("bigint"))
+        .where(F.col("position") <= F.lit(TOP_K_PER_REQUEST))
+    )
+    if deep.count() > 0:
+        deep_matches = with_sort_keys(match_requests(view, deep, SORTABLE), F.col("sort"))
+        ranked = ranked.unionByName(positions(deep_matches, ["request_id"], order))
     first = (F.col("page") - 1) * F.col("page_size")
     page = ranked.where((F.col("position") > first) & (F.col("position") <= first + F.col("page_size")))
     return page.select("request_id", "position", "id")
