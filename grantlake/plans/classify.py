@@ -479,13 +479,6 @@ WHERE EXISTS (SELECT 1 FROM institution_markers m
 """
 
 
-def current_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Conformed current projects and grants of the landed tables."""
-    return (
-        current_projects(read_table(spark, base_dir, PROJECT_EXPORT)),
-        current_grants(read_table(spark, base_dir, GRANT_DUMP)),
-    )
-
 # ------------------------------------------------------------------ conform
 
 CONFORM_PROJECT_COLUMNS = [
