@@ -33,7 +33,7 @@ from grantlake.operators.ranking import TOP_K_LIMIT, first_positions, positions
 from grantlake.operators.requests import MAX_PAGE_SIZE, REQUEST_COLUMNS, parse_requests
 from grantlake.plans import duck
 from grantlake.plans.classify import _ERC_CASE, _FAMILY_SQL, _MSCA_CASE
-from grantlake.session import work_dir
+from grantlake.session import checkpoint_dir, work_dir
 from grantlake.sources.tables import (
     GRANT_DUMP,
     INSTITUTION_MARKERS,
@@ -409,23 +409,27 @@ def search_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     Requests whose page ends within the first ``TOP_K_PER_REQUEST`` ranks
     keep only that many rows per request and task before the shuffle (an
     exact top-k: later ranks cannot reach the page).  Deeper pages rank all
-    their matches with the distributed sort.
+    their matches with the distributed sort.  When both kinds occur, the
+    view is matched once and the matches are checkpointed for both paths.
     """
     view = build_enriched(spark, base_dir)
     reqs = parsed_requests(spark, base_dir).where((F.col("kind") == "search") & F.col("valid"))
     page_end = F.col("page") * F.col("page_size")
-    shallow = reqs.where(page_end <= TOP_K_PER_REQUEST)
-    deep = reqs.where(page_end > TOP_K_PER_REQUEST)
     order = _sort_keys(F.col("direction"))
+    matches = with_sort_keys(match_requests(view, reqs, SORTABLE), F.col("sort"))
+    has_deep = reqs.where(page_end > TOP_K_PER_REQUEST).count() > 0
+    if has_deep:
+        checkpoint_dir(spark)
+        matches = matches.checkpoint(eager=True)
     w = Window.partitionBy("request_id").orderBy(*order)
     ranked = (
-        with_sort_keys(match_requests(view, shallow, SORTABLE), F.col("sort"))
+        matches.where(page_end <= TOP_K_PER_REQUEST)
         .withColumn("position", F.row_number().over(w).cast("bigint"))
         .where(F.col("position") <= F.lit(TOP_K_PER_REQUEST))
     )
-    if deep.count() > 0:
-        deep_matches = with_sort_keys(match_requests(view, deep, SORTABLE), F.col("sort"))
-        ranked = ranked.unionByName(positions(deep_matches, ["request_id"], order))
+    if has_deep:
+        deep = matches.where(page_end > TOP_K_PER_REQUEST)
+        ranked = ranked.unionByName(positions(deep, ["request_id"], order))
     first = (F.col("page") - 1) * F.col("page_size")
     page = ranked.where((F.col("position") > first) & (F.col("position") <= first + F.col("page_size")))
     return page.select("request_id", "position", "id")
