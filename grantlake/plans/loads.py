@@ -235,7 +235,8 @@ def apply_project_file(
     The staging folder is replaced by a new one holding the file's rows
     (repeats included); counts follow the staged rule against the keys of
     the table before the file; the file's last row per id overwrites the
-    stored row.  Returns the new table and the file's counts.
+    stored row.  Returns the new table and the file's counts.  The loop
+    that applies a run's files writes their quality counts once at the end.
     """
     staged = _write(conform_projects(file_rows), wh.new_version("staging"))
     keys = current.select("id") if current is not None else spark.createDataFrame([], "id bigint")
@@ -245,7 +246,6 @@ def apply_project_file(
     table = _write(merged, wh.new_version("projects"))
     counts_df = spark.createDataFrame([counts.asDict()])
     append_audit(spark, wh, counts_df, source_file=source_file, table_name="projects", note=note)
-    _write(load_quality(file_rows), wh.new_version("load_quality"))
     return table, counts_df
 
 
@@ -264,6 +264,10 @@ def _apply_files(
         current, counts = apply_project_file(spark, wh, rows, current, source_file, note)
         c = counts.first()
         out_rows.append((source_file, batch_no, c["rows_read"], c["rows_inserted"], c["rows_updated"]))
+    if files:
+        # Quality counts of the applied files, next to their audit rows.
+        applied = export.where(F.col("source_file").isin([f for f, _ in files]))
+        _write(load_quality(applied), wh.new_version("load_quality"))
     if current is not None:
         dump_like = spark.createDataFrame([], "project_number bigint, dump_file string, row_no bigint")
         publish_view(current, _empty_grants(spark, dump_like), rules)
