@@ -19,7 +19,7 @@ from grantlake.sources.tables import read_table
 
 # Possessive repeats and the look-behind keep the search linear on long runs of one kind of character.
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
+IP = r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
@@ -47,12 +47,12 @@ def passes_luhn(value: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda a, b: a + b) % 10 == 0
 
 
-#: Kinds in their order for spans that start together: pattern, and what a match must satisfy.
+#: Kinds in their order for spans that start together: a character that every match has, pattern, and what a match must satisfy.
 KINDS = {
-    "email": (EMAIL, lambda x: F.lit(True)),
-    "ip": (IP, lambda x: F.forall(F.split(x, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))),
-    "card": (CARD, lambda x: F.when(F.length(digits(x)).between(12, 19), passes_luhn(x)).otherwise(False)),
-    "phone": (PHONE, lambda x: F.length(digits(x)).between(9, 15)),
+    "email": ("@", EMAIL, lambda x: F.lit(True)),
+    "ip": (".", IP, lambda x: F.forall(F.split(x, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))),
+    "card": ("", CARD, lambda x: F.when(F.length(digits(x)).between(12, 19), passes_luhn(x)).otherwise(False)),
+    "phone": ("+", PHONE, lambda x: F.length(digits(x)).between(9, 15)),
 }
 
 
@@ -77,7 +77,11 @@ def pattern_spans(text: Column) -> Column:
     """Personal data found by pattern, by start and kind; none in null and empty texts."""
     text = F.coalesce(text, F.lit(""))
     valid = lambda spans, test: F.filter(spans, lambda x: test(x["value"]))
-    return F.sort_array(F.concat(*(valid(placed(text, F.lit(pattern), kind, rank), test) for rank, (kind, (pattern, test)) in enumerate(KINDS.items()))))
+    found = []
+    for rank, (kind, (sign, pattern, test)) in enumerate(KINDS.items()):
+        spans = valid(placed(text, F.lit(pattern), kind, rank), test)
+        found.append(F.when(F.contains(text, F.lit(sign)), spans).otherwise(F.array().cast(SPANS)))
+    return F.sort_array(F.concat(*found))
 
 
 def terms_of(text: Column) -> Column:

@@ -44,18 +44,20 @@ def repeated_words(words: Column) -> Column:
     its position, so that sorting puts equal windows side by side.
     """
 
-    def count(words: Column, low: Column) -> Column:
+    def count(hashes: Column, low: Column) -> Column:
         high = F.bitwise_not(low)
-        window = lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)).bitwiseAND(high).bitwiseOR(at.cast("long"))
-        keys = F.sort_array(F.slice(F.transform(words, window), 1, F.size(words) - 2))
+        keys = F.sort_array(F.transform(hashes, lambda x, at: x.bitwiseAND(high).bitwiseOR(at.cast("long"))))
         same = lambda a, b: F.when(a.bitwiseAND(high) == b.bitwiseAND(high), F.array(a.bitwiseAND(low), b.bitwiseAND(low)))
         found = let(keys, lambda keys: F.filter(F.zip_with(keys, F.slice(keys, 2, F.size(keys)), same), lambda x: x.isNotNull()))
         starts = F.array_sort(F.array_distinct(F.flatten(found)))
         state = F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("total"))
         return F.aggregate(starts, state, lambda s, x: F.struct(x.alias("last"), (s["total"] + F.least(F.lit(3), x - s["last"])).alias("total")))["total"]
 
-    low = lambda words: F.expr("1L") * F.pow(F.lit(2), F.length(F.bin(F.size(words)))).cast("long") - 1
-    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(low(words), lambda mask: count(words, mask)))
+    none = F.lit(0).cast("long")
+    windows = F.transform(words, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+    low = lambda hashes: F.pow(F.lit(2), F.length(F.bin(F.size(hashes)))).cast("long") - 1
+    repeated = lambda hashes: F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), none).otherwise(let(low(hashes), lambda mask: count(hashes, mask)))
+    return F.when(F.size(words) < 3, none).otherwise(let(F.slice(windows, 1, F.size(words) - 2), repeated))
 
 
 def text_statistics(text: Column) -> Column:
