@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.llm.blocks import KEYS, block_count, key_rows, member, shared_keys
-from grantlake.llm.tables import saved
+from grantlake.llm.tables import row_name, saved
 from grantlake.llm.tokens import DOCUMENTS
 from grantlake.llm.words import WHITE_SPACE, Words, mixed, sequence_hashes, split_words
 from grantlake.sources.tables import read_table
@@ -34,7 +34,7 @@ SAMPLE_BELOW = np.uint64(int(SAMPLED * 2**64))
 #: Rounds that compare each set with one central member; the last step compares all that is left.
 ROUNDS = 3
 
-SETS = "doc_id long, block int, n int, set_id binary, ngrams array<long>"
+SETS = "doc_id long, row string, block int, n int, set_id binary, ngrams array<long>"
 PREFIXES = "key long, set_id binary, n int, place int, low int, rare int"
 
 
@@ -90,8 +90,8 @@ def screened_sets(key: tuple, texts: pa.Table, shared: pa.Table) -> pa.Table:
             sizes.append(len(ngrams))
             names.append(name)
             kept.append(ngrams.view(np.int64) if possible else None)
-    columns = [texts["doc_id"], pa.array([key[0].as_py()] * len(sizes), pa.int32()), pa.array(sizes, pa.int32()), pa.array(names, pa.binary()), pa.array(kept, pa.list_(pa.int64()))]
-    return pa.Table.from_arrays(columns, names=["doc_id", "block", "n", "set_id", "ngrams"])
+    columns = [texts["doc_id"], texts["row"], pa.array([key[0].as_py()] * len(sizes), pa.int32()), pa.array(sizes, pa.int32()), pa.array(names, pa.binary()), pa.array(kept, pa.list_(pa.int64()))]
+    return pa.Table.from_arrays(columns, names=["doc_id", "row", "block", "n", "set_id", "ngrams"])
 
 
 def set_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,6 +209,8 @@ def remaining_pairs(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest id reachable by links.
 
+    ``home`` names the component and ``row`` the document, for joins.
+
     Words are lower-cased from A to Z and split at white space.  Two documents
     link if their sets of five-word n-grams have a Jaccard similarity of 0.8
     or more.  Null texts and texts without words link with nothing.  Rows with
@@ -217,8 +219,8 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     """
     count = block_count(documents)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int")
-    blocks = documents.select(F.col("doc_id").cast("long"), "text", block.alias("block"))
-    shared = shared_keys(blocks.mapInArrow(sample_keys, KEYS)).select("block", "key").distinct()
+    blocks = documents.select(F.col("doc_id").cast("long"), "text", row_name().alias("row"), block.alias("block"))
+    shared = shared_keys(blocks.select("text", "block").mapInArrow(sample_keys, KEYS)).select("block", "key").distinct()
     sets = saved(spark, blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(screened_sets, SETS), "ngram-sets")
 
     whole = saved(spark, sets.where("ngrams is not null").select("set_id", "block", "ngrams").dropDuplicates(["set_id"]), "screened-sets")
@@ -234,12 +236,24 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     smallest = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     homes = smallest.join(groups, "set_id", "left").withColumn("home", F.coalesce("home", "set_id"))
     components = homes.groupBy("home").agg(F.min("first").alias("component_id"))
-    moved = groups.where("home <> set_id").join(components, "home").select("set_id", "component_id")
-    own = smallest.join(components.withColumnRenamed("home", "set_id"), "set_id").select("set_id", "component_id").unionByName(moved)
-    result = sets.join(own, "set_id", "left")
-    return result.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    result = sets.join(homes.join(components, "home").select("set_id", "home", "component_id"), "set_id", "left")
+    component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return result.select("doc_id", F.col("n").cast("long").alias("n_shingles"), component.alias("component_id"), "home", "row")
+
+
+def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id, with all its columns.
+
+    Documents without words stay.  Of repeated rows, one stays.
+    """
+    groups = near_duplicate_groups(spark, documents)
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))).alias("first")
+    kept = groups.where("n_shingles > 0").groupBy("home").agg(first).select("first.row")
+    kept = kept.unionByName(groups.where("n_shingles = 0").select("row")).distinct()
+    named = documents.withColumn("_row", row_name())
+    return named.join(kept, F.col("_row") == F.col("row"), "left_semi").dropDuplicates(["_row"]).drop("_row")
 
 
 def duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicate_groups(spark, read_table(spark, base_dir, DOCUMENTS))
+    return near_duplicate_groups(spark, read_table(spark, base_dir, DOCUMENTS)).drop("home", "row")

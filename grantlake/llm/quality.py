@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm.tables import let, saved
+from grantlake.llm.tables import let, row_name, saved
 from grantlake.llm.tokens import DOCUMENTS
 from grantlake.sources.tables import read_table
 
@@ -132,24 +132,30 @@ def with_distance(spark: SparkSession, rows: DataFrame) -> DataFrame:
 
 
 def judge_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """One row per document: doc_id, the base statistics, ``base_failed``, ``far`` and ``kept``.
+    """One row per document: doc_id, row (its name), the base statistics, ``base_failed``, ``far`` and ``kept``.
 
     Documents with too few words or too many repeated phrases fail.  They
     don't take part in the estimates.  A null language or source is a group
     like any other.  ``far`` is null for documents that fail.
     """
-    text = documents.select("doc_id", F.to_json(F.struct("lang", "source")).alias("origin"), text_statistics(F.col("text")).alias("found"))
+    text = documents.select("doc_id", row_name().alias("row"), F.to_json(F.struct("lang", "source")).alias("origin"), text_statistics(F.col("text")).alias("found"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    rows = saved(spark, text.select("doc_id", "origin", "found.*").withColumns({"base_failed": failed, **statistic_vector()}), "statistics")
+    rows = saved(spark, text.select("doc_id", "row", "origin", "found.*").withColumns({"base_failed": failed, **statistic_vector()}), "statistics")
     passed = rows.where(~F.col("base_failed"))
     large = passed.groupBy("origin").count().where(F.col("count") >= LEAST_GROUP).select("origin", F.col("origin").alias("group"))
     grouped = passed.join(large, "origin", "left").fillna("", ["group"])
     measured = with_distance(spark, grouped)
-    columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    columns = ["doc_id", "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     judged = measured.select(*columns, "far", (F.col("far") <= FARTHEST).alias("kept"))
     return judged.unionByName(rows.where("base_failed").select(*columns, F.lit(None).cast("double").alias("far"), F.lit(False).alias("kept")))
 
 
+def good_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    kept = judge_documents(spark, documents).where("kept").select("row").distinct()
+    return documents.join(kept, row_name() == F.col("row"), "left_semi")
+
+
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Statistics and verdict for every document."""
-    return judge_documents(spark, read_table(spark, base_dir, DOCUMENTS))
+    return judge_documents(spark, read_table(spark, base_dir, DOCUMENTS)).drop("row")

@@ -18,3 +18,8 @@ def saved(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
 def let(value: Column, body) -> Column:
     """``body`` of a value that is computed once, however often ``body`` uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def row_name() -> Column:
+    """128 bits that tell rows of documents apart by id and text, nulls included; only repeated rows share them."""
+    return F.concat_ws(":", F.xxhash64("doc_id", "text"), F.xxhash64("text", "doc_id"))
