@@ -54,8 +54,9 @@ def byte_classes(data: np.ndarray) -> np.ndarray:
 
 def join_contractions(data: np.ndarray, begins: np.ndarray, kinds: np.ndarray) -> None:
     """Make 's 't 'm 'd 're 've 'll one piece where the apostrophe begins a piece and stands alone."""
-    at = np.flatnonzero(data[:-3] == APOSTROPHE)
+    at = np.flatnonzero(data[:-1] == APOSTROPHE)
     at = at[begins[at] & begins[at + 1] & (kinds[at + 1] == LETTER)]
+    # Data ends in END, so a letter is never its last byte.
     first, second = data[at + 1], data[at + 2]
     short = np.isin(first, np.frombuffer(b"stmd", dtype=np.uint8))
     long = ((first == ord("r")) | (first == ord("v"))) & (second == ord("e")) | (first == ord("l")) & (second == ord("l"))
