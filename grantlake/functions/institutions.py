@@ -1,7 +1,7 @@
 """Institution markers: small rule lists that label or select records.
 
 A marker list is a fixed-size rule table (institution code, list name,
-marker text).  It is read with Spark, checked to be small, and turned into
+marker text).  It is read with Spark and turned into
 one Column expression, so labelling a project is a projection with no join
 and no Python per row.
 """
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from grantlake.functions.text import _col, contains_any_literal, fold_ascii
 
-# Rule lists larger than this are refused: they are meant to be hand-kept.
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class MarkerRules:
@@ -45,8 +42,8 @@ def read_markers(markers: DataFrame, list_name: str) -> MarkerRules:
     """Collect one marker list, keeping the order of the rows as written.
 
     The order is the position in the source file (``_metadata.row_index`` for
-    Parquet), so the label order does not depend on partitioning.  The list
-    is bounded by ``MAX_RULES``; a larger table is an error, not a slow path.
+    Parquet), so the label order does not depend on partitioning.  The
+    lists are kept by hand.
     """
     cols = markers.columns
     order = []
@@ -55,11 +52,8 @@ def read_markers(markers: DataFrame, list_name: str) -> MarkerRules:
     rows = (
         markers.where(F.col("list_name") == list_name)
         .select("institution", "marker", *order)
-        .limit(MAX_RULES + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"marker list {list_name!r} has more than {MAX_RULES} rules")
     if order:
         rows = sorted(rows, key=lambda r: (r["_row_order"]["file"], r["_row_order"]["row"]))
     return MarkerRules(tuple((r["institution"], r["marker"]) for r in rows))

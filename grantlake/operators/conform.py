@@ -108,7 +108,7 @@ GRANT_COLUMNS: list[tuple[str, tuple[str, ...], str]] = [
     ("start_date", ("start_date", "Start Date"), "date"),
     ("end_date", ("end_date", "End Date"), "date"),
     ("eu_contribution", ("eu_contribution", "EU contribution"), "real"),
-    ("project_link", ("project_link", "CORDIS Link"), "text"),
+    ("project_link", ("project_link",), "text"),
 ]
 
 PROJECT_LINEAGE = ["source_file", "batch_no", "row_no"]
@@ -185,20 +185,6 @@ def with_project_derived(df: DataFrame) -> DataFrame:
     )
 
 
-def spread_rows(df: DataFrame, lineage: list[str]) -> DataFrame:
-    """Spread rows over all task slots before row-by-row cleaning.
-
-    A landed file with a single row group is read by one task, which would
-    leave the cleaning on one core.  Inputs that already have a split per
-    slot (any large input) are returned unchanged.  Rows are hashed on their
-    lineage (file and line), which is deterministic on a retry.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if not lineage or df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots, F.xxhash64(*lineage))
-
-
 def conform_projects(export: DataFrame) -> DataFrame:
     """Every export row in stored types plus derived columns; none dropped.
 
@@ -207,7 +193,7 @@ def conform_projects(export: DataFrame) -> DataFrame:
     """
     lineage = [c for c in PROJECT_LINEAGE if c in export.columns]
     first, second = _two_step(export, _project_specs(export))
-    cleaned = spread_rows(export, lineage).select(*lineage, *first)
+    cleaned = export.select(*lineage, *first)
     return with_project_derived(cleaned.select(*lineage, *second))
 
 

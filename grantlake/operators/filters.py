@@ -1,12 +1,9 @@
 """Search filters over the enriched view.
 
-A filter spec is a set of optional constraints; each set constraint becomes
-one boolean Column and the spec is their AND (no constraint keeps every row).
-The same predicate builder serves two cases:
-
-- one search with literal parameters (``FilterSpec``), a plain ``where``;
-- many saved searches at once, where every parameter is a column of the
-  request row joined to the view (``request_predicate``).
+A search is a row of optional constraints, and its matches satisfy all that
+are set (none keeps every row).  One rule serves saved searches, joined to the
+view in bulk, and a single search, whose constraints are constants that the
+optimizer folds away or pushes into the scan.
 
 Text matching is SQL LIKE '%t%' with only A-Z case-folded; '%' and '_' in the
 user's text stay wildcards.  The view's searchable text is folded once per
@@ -15,108 +12,16 @@ row (``with_folded_text``) rather than once per (request, row) pair.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.functions.text import fold_ascii, like_contains
+from grantlake.functions.text import fold_ascii
 
 TEXT_COLUMNS = ["title", "acronym", "keywords", "objective"]
 PROGRAMME_COLUMNS = ["programme_label", "programme_code", "framework_programme", "call_identifier"]
 FOLDED = {c: f"_fold_{c}" for c in TEXT_COLUMNS + PROGRAMME_COLUMNS + ["erc_pi", "erc_panel"]}
 
 
-@dataclass(frozen=True)
-class FilterSpec:
-    """One search: every field optional; unset fields do not constrain."""
-
-    q: str | None = None
-    year_from: int | None = None
-    year_to: int | None = None
-    year_field: str = "start_year"
-    programme_labels: list[str] = field(default_factory=list)
-    programme: str | None = None
-    institution: str | None = None
-    pi: str | None = None
-    panel: str | None = None
-    erc_only: bool = False
-    status: str | None = None
-
-    @staticmethod
-    def _text(v: str | None) -> str | None:
-        if v is None:
-            return None
-        v = v.strip()
-        return v or None
-
-    def normalised(self) -> FilterSpec:
-        """Stripped texts with blanks unset, as typed into a search form."""
-        return FilterSpec(
-            q=self._text(self.q),
-            year_from=self.year_from,
-            year_to=self.year_to,
-            year_field="call_year" if self.year_field == "call_year" else "start_year",
-            programme_labels=[s.strip() for s in self.programme_labels if s and s.strip()],
-            programme=self._text(self.programme),
-            institution=self._text(self.institution),
-            pi=self._text(self.pi),
-            panel=self._text(self.panel),
-            erc_only=bool(self.erc_only),
-            status=self._text(self.status),
-        )
-
-
-def text_contains_any(columns: list[str], text: Column | str) -> Column:
-    """Any of ``columns`` LIKE '%text%' (A-Z folded); NULL columns never match."""
-    out = None
-    for c in columns:
-        term = F.coalesce(like_contains(F.col(c), text), F.lit(False))
-        out = term if out is None else (out | term)
-    return out
-
-
-def _year_column(year_field: str) -> Column:
-    return F.col("call_year") if year_field == "call_year" else F.col("start_year")
-
-
-def spec_predicate(spec: FilterSpec) -> Column:
-    """The AND of the set constraints of one search; TRUE when none is set."""
-    s = spec.normalised()
-    terms: list[Column] = []
-    if s.q:
-        terms.append(text_contains_any(TEXT_COLUMNS, s.q))
-    year = _year_column(s.year_field)
-    if s.year_from is not None:
-        terms.append(F.coalesce(year >= F.lit(s.year_from), F.lit(False)))
-    if s.year_to is not None:
-        terms.append(F.coalesce(year <= F.lit(s.year_to), F.lit(False)))
-    if s.programme_labels:
-        terms.append(F.coalesce(F.col("programme_label").isin(s.programme_labels), F.lit(False)))
-    if s.programme:
-        terms.append(text_contains_any(PROGRAMME_COLUMNS, s.programme))
-    if s.institution:
-        terms.append(F.coalesce(F.col("institution") == F.lit(s.institution), F.lit(False)))
-    if s.pi:
-        terms.append(F.coalesce(like_contains(F.col("erc_pi"), s.pi), F.lit(False)))
-    if s.panel:
-        terms.append(F.coalesce(like_contains(F.col("erc_panel"), s.panel), F.lit(False)))
-    if s.status:
-        terms.append(F.coalesce(F.col("status") == F.lit(s.status), F.lit(False)))
-    if s.erc_only:
-        terms.append(F.col("is_erc") == 1)
-    out = F.lit(True)
-    for t in terms:
-        out = out & t
-    return out
-
-
-def apply_filter(view: DataFrame, spec: FilterSpec) -> DataFrame:
-    return view.where(spec_predicate(spec))
-
-
-# ------------------------------------------------------------ batch of requests
-
 
 def with_folded_text(view: DataFrame) -> DataFrame:
     """Add A-Z-folded copies of the searchable text columns, once per row."""
@@ -178,3 +83,36 @@ def request_predicate() -> Column:
     for t in terms[1:]:
         out = out & t
     return out
+
+
+def search(
+    view: DataFrame,
+    *,
+    year_from: int | None = None,
+    year_to: int | None = None,
+    year_field: str = "start_year",
+    labels: list[str] | None = None,
+    erc_only: bool = False,
+    **texts: str | None,
+) -> DataFrame:
+    """Rows of the view that match one search; blank texts and unset values don't constrain.
+
+    ``texts`` may hold q, programme, pi, panel, institution and status.
+    """
+    given = {name: (texts.pop(name, None) or "").strip() or None for name in ("q", "programme", "pi", "panel", "institution", "status")}
+    if texts:
+        raise TypeError(f"unknown search fields: {sorted(texts)}")
+    text = {name: F.lit(value).cast("string") for name, value in given.items()}
+    wanted = [x.strip() for x in labels or [] if x and x.strip()]
+    request = [
+        F.lit(year_from).cast("bigint").alias("year_from"),
+        F.lit(year_to).cast("bigint").alias("year_to"),
+        F.lit(year_field).alias("year_field"),
+        F.array(*map(F.lit, wanted)).cast("array<string>").alias("labels"),
+        F.lit(erc_only).alias("erc_only"),
+        text["institution"].alias("r_institution"),
+        text["status"].alias("r_status"),
+    ]
+    for name in ("q", "programme", "pi", "panel"):
+        request += [text[name].alias(name), *folded_needle(text[name], name)]
+    return with_folded_text(view).select("*", *request).where(request_predicate()).select(*view.columns)

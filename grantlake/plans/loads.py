@@ -16,8 +16,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -64,78 +66,94 @@ AUDIT_SCHEMA = StructType(
         StructField("rows_updated", LongType()),
         StructField("note", StringType()),
         StructField("rows_dropped", LongType()),
+        StructField("version", StringType()),
     ]
 )
 
 
 @dataclass
 class Warehouse:
-    """Folder layout of one generation of tables."""
+    """Folder layout of the tables that builds, delta loads and searches share.
+
+    Every write is a new version.  A table's current version is the one that
+    its newest audit row names, so a version that a stopped run left behind is
+    never read.  A full build starts a new log; the older one then has no say.
+    """
 
     root: str
-    last_log_id: int | None = None
+    log_name: str | None = None
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
-    @property
-    def audit_log(self) -> str:
-        return self.path("audit_log")
-
     def new_version(self, table: str) -> str:
-        return self.path(table, f"v-{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}")
+        return self.path(table, f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
 def _now() -> dt.datetime:
     return dt.datetime.now().replace(microsecond=0)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _audit_path(spark: SparkSession, wh: Warehouse) -> str:
+    """The log in use: one this run started, else the newest that has rows."""
+    if wh.log_name is None:
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(wh.path("audit_log"))
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [x.getPath() for x in fs.listStatus(folder)] if fs.exists(folder) else []
+        complete = sorted(x.getName() for x in names if fs.exists(jvm.org.apache.hadoop.fs.Path(x, "_SUCCESS")))
+        if not complete:
+            return ""
+        wh.log_name = complete[-1]
+    return wh.path("audit_log", wh.log_name)
 
 
 def read_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The audit log of a warehouse; empty when nothing was logged yet."""
-    if _exists(spark, wh.audit_log):
-        return spark.read.schema(AUDIT_SCHEMA).parquet(wh.audit_log)
-    return spark.createDataFrame([], AUDIT_SCHEMA)
+    path = _audit_path(spark, wh)
+    return spark.read.schema(AUDIT_SCHEMA).parquet(path) if path else spark.createDataFrame([], AUDIT_SCHEMA)
 
 
-def append_audit(
-    spark: SparkSession,
-    wh: Warehouse,
-    counts: DataFrame,
-    *,
-    source_file: str,
-    table_name: str,
-    note: str | None,
-    run_timestamp: dt.datetime | None = None,
-) -> None:
-    """Append one audit row per row of ``counts`` (after the data is written).
+def current_table(spark: SparkSession, wh: Warehouse, table_name: str) -> DataFrame | None:
+    """The current version of ``projects`` or ``grants``, if any was logged."""
+    logged = read_audit(spark, wh).where((F.col("table_name") == table_name) & F.col("version").isNotNull())
+    newest = logged.orderBy(F.col("log_id").desc()).first()
+    return spark.read.parquet(wh.path(table_name, newest["version"])) if newest else None
+
+
+@dataclass
+class Logged:
+    """What one load reports: its counts (one row) and the table version it wrote."""
+
+    counts: DataFrame
+    source_file: str
+    table_name: str
+    version: str
+
 
-    The last log id is read from the log once per run and counted on from
-    there; one writer per warehouse is assumed.
+def append_audit(spark: SparkSession, wh: Warehouse, loads: list[Logged], note: str | None, restart: bool = False) -> None:
+    """Log loads together, after their data is written; one writer per warehouse is assumed.
+
+    With ``restart``, a new log begins with these loads.
     """
-    if wh.last_log_id is None:
-        wh.last_log_id = read_audit(spark, wh).agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("m")).first()["m"]
-    start = wh.last_log_id
-    wh.last_log_id = start + 1
-    ts = run_timestamp or _now()
-    row = counts.select(
-        (F.lit(start) + F.lit(1)).cast("bigint").alias("log_id"),
-        F.lit(ts).cast("timestamp_ntz").alias("run_timestamp"),
-        F.lit(source_file).alias("source_file"),
-        F.lit(table_name).alias("table_name"),
-        F.col("rows_read").cast("bigint"),
-        F.col("rows_inserted").cast("bigint"),
-        F.col("rows_updated").cast("bigint"),
-        F.lit(note).cast("string").alias("note"),
-        F.col("rows_dropped").cast("bigint"),
-    )
-    row.coalesce(1).write.mode("append").parquet(wh.audit_log)
+    last = 0 if restart else read_audit(spark, wh).agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+    if restart or wh.log_name is None:
+        wh.log_name = os.path.basename(wh.new_version("audit_log"))
+    now = _now()
+    rows = [
+        load.counts.select(
+            F.lit(last + at).cast("bigint").alias("log_id"),
+            F.lit(now).cast("timestamp_ntz").alias("run_timestamp"),
+            F.lit(load.source_file).alias("source_file"),
+            F.lit(load.table_name).alias("table_name"),
+            *(F.col(x).cast("bigint") for x in ("rows_read", "rows_inserted", "rows_updated")),
+            F.lit(note).cast("string").alias("note"),
+            F.col("rows_dropped").cast("bigint"),
+            F.lit(os.path.basename(load.version)).alias("version"),
+        )
+        for at, load in enumerate(loads, 1)
+    ]
+    reduce(DataFrame.unionByName, rows).coalesce(1).write.mode("append").parquet(wh.path("audit_log", wh.log_name))
 
 
 def _write(df: DataFrame, path: str) -> DataFrame:
@@ -154,8 +172,15 @@ def publish_view(projects: DataFrame, grants: DataFrame, rules: MarkerRules) ->
     return view
 
 
-def _empty_grants(spark: SparkSession, dump_like: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], current_grants(dump_like).schema)
+def refresh_view(spark: SparkSession, wh: Warehouse, base_dir: str, rules: MarkerRules) -> DataFrame:
+    """Publish the view over the warehouse's current tables; a table not loaded yet comes from the landed rows."""
+    projects, grants = (current_table(spark, wh, x) for x in ("projects", "grants"))
+    if projects is None:
+        projects = current_projects(read_table(spark, base_dir, PROJECT_EXPORT))
+    if grants is None:
+        grants = current_grants(read_table(spark, base_dir, GRANT_DUMP))
+    return publish_view(projects, grants, rules)
+
 
 # ------------------------------------------------------------------ full build
 
@@ -170,10 +195,9 @@ def full_build(spark: SparkSession, base_dir: str, warehouse: str | None = None)
     wh = Warehouse(warehouse or work_dir(spark, "full_build"))
     export = read_table(spark, base_dir, PROJECT_EXPORT)
     dump = read_table(spark, base_dir, GRANT_DUMP)
-    ts = _now()
-
-    projects = _write(current_projects(export), wh.path("projects"))
-    grants = _write(current_grants(dump), wh.path("grants"))
+    versions = {x: wh.new_version(x) for x in ("projects", "grants")}
+    projects = _write(current_projects(export), versions["projects"])
+    grants = _write(current_grants(dump), versions["grants"])
 
     per_id = export.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     keyed = F.col("id").isNotNull()
@@ -183,8 +207,6 @@ def full_build(spark: SparkSession, base_dir: str, warehouse: str | None = None)
         (F.coalesce(F.sum(F.when(keyed, F.col("n"))), F.lit(0)) - F.count_if(keyed)).alias("rows_updated"),
         F.coalesce(F.sum(F.when(~keyed, F.col("n"))), F.lit(0)).alias("rows_dropped"),
     )
-    append_audit(spark, wh, p_counts, source_file=os.path.join(base_dir, PROJECT_EXPORT),
-                 table_name="projects", note="full build", run_timestamp=ts)
     per_key = dump.groupBy("project_number").agg(F.count(F.lit(1)).alias("n"))
     gkeyed = F.col("project_number").isNotNull()
     g_counts = per_key.agg(
@@ -193,11 +215,15 @@ def full_build(spark: SparkSession, base_dir: str, warehouse: str | None = None)
         F.lit(0).alias("rows_updated"),
         F.coalesce(F.sum(F.when(~gkeyed, F.col("n"))), F.lit(0)).alias("rows_dropped"),
     )
-    append_audit(spark, wh, g_counts, source_file=os.path.join(base_dir, GRANT_DUMP),
-                 table_name="grants", note="full build", run_timestamp=ts)
+    # The new log, written last and at once, makes both tables current.
+    loads = [
+        Logged(p_counts, os.path.join(base_dir, PROJECT_EXPORT), "projects", versions["projects"]),
+        Logged(g_counts, os.path.join(base_dir, GRANT_DUMP), "grants", versions["grants"]),
+    ]
+    append_audit(spark, wh, loads, "full build", restart=True)
 
     publish_view(projects, grants, _markers(spark, base_dir))
-    _write(coverage(projects, grants), wh.path("coverage"))
+    _write(coverage(projects, grants), wh.new_version("coverage"))
     return read_audit(spark, wh).select(
         "table_name", "rows_read", "rows_inserted", "rows_updated", "rows_dropped"
     )
@@ -235,17 +261,19 @@ def apply_project_file(
     The staging folder is replaced by a new one holding the file's rows
     (repeats included); counts follow the staged rule against the keys of
     the table before the file; the file's last row per id overwrites the
-    stored row.  Returns the new table and the file's counts.  The loop
-    that applies a run's files writes their quality counts once at the end.
+    stored row.  The file's quality counts are written before its audit
+    row.  Returns the new table and the file's counts.
     """
     staged = _write(conform_projects(file_rows), wh.new_version("staging"))
     keys = current.select("id") if current is not None else spark.createDataFrame([], "id bigint")
     counts = count_staged(staged, keys, "id").first()
     batch = last_per_key(staged, "id", ["row_no"])
     merged = batch if current is None else upsert(current, batch, "id")
-    table = _write(merged, wh.new_version("projects"))
+    version = wh.new_version("projects")
+    table = _write(merged, version)
+    _write(load_quality(file_rows), wh.new_version("load_quality"))
     counts_df = spark.createDataFrame([counts.asDict()])
-    append_audit(spark, wh, counts_df, source_file=source_file, table_name="projects", note=note)
+    append_audit(spark, wh, [Logged(counts_df, source_file, "projects", version)], note)
     return table, counts_df
 
 
@@ -256,7 +284,7 @@ def _apply_files(
     files: list[tuple[str, int]],
     current: DataFrame | None,
     note: str | None,
-    rules: MarkerRules,
+    base_dir: str,
 ) -> DataFrame:
     out_rows = []
     for source_file, batch_no in files:
@@ -264,23 +292,19 @@ def _apply_files(
         current, counts = apply_project_file(spark, wh, rows, current, source_file, note)
         c = counts.first()
         out_rows.append((source_file, batch_no, c["rows_read"], c["rows_inserted"], c["rows_updated"]))
-    if files:
-        # Quality counts of the applied files, next to their audit rows.
-        applied = export.where(F.col("source_file").isin([f for f, _ in files]))
-        _write(load_quality(applied), wh.new_version("load_quality"))
-    if current is not None:
-        dump_like = spark.createDataFrame([], "project_number bigint, dump_file string, row_no bigint")
-        publish_view(current, _empty_grants(spark, dump_like), rules)
+    refresh_view(spark, wh, base_dir, _markers(spark, base_dir))
     schema = "source_file string, batch_no bigint, rows_read bigint, rows_inserted bigint, rows_updated bigint"
     return spark.createDataFrame(out_rows, schema)
 
 
 def delta_projects(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Apply every landed export file in arrival order as a staged upsert."""
+    """Apply every landed export file in arrival order as a staged upsert.
+
+    Files are merged into the warehouse's current projects, if it has any.
+    """
     wh = Warehouse(warehouse or work_dir(spark, "delta_projects"))
     export = read_table(spark, base_dir, PROJECT_EXPORT)
-    rules = _markers(spark, base_dir)
-    return _apply_files(spark, wh, export, landed_files(export), None, "delta", rules)
+    return _apply_files(spark, wh, export, landed_files(export), current_table(spark, wh, "projects"), "delta", base_dir)
 
 
 DELTA_PROJECTS_SQL = """
@@ -319,25 +343,11 @@ def resume_delta_load(
     }
     files = landed_files(export)
     pending = [f for f in files if f[0] not in done]
-    current = _latest_projects(spark, wh)
+    current = current_table(spark, wh, "projects")
     if current is None and done:
         done_rows = export.where(F.col("source_file").isin(sorted(done)))
         current = _write(current_projects(done_rows), wh.new_version("projects"))
-    return _apply_files(spark, wh, export, pending, current, "resume", _markers(spark, base_dir))
-
-
-def _latest_projects(spark: SparkSession, wh: Warehouse) -> DataFrame | None:
-    """The newest version of the projects table in this warehouse, if any."""
-    base = wh.path("projects")
-    if not _exists(spark, base):
-        return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
-    if not names:
-        return None
-    return spark.read.parquet(os.path.join(base, names[-1]))
+    return _apply_files(spark, wh, export, pending, current, "resume", base_dir)
 
 
 RESUME_DELTA_LOAD_SQL = """
@@ -366,7 +376,7 @@ def delta_grants(
     export = read_table(spark, base_dir, PROJECT_EXPORT)
     ids = export.select("id").where(F.col("id").isNotNull()).distinct()
     files = [r["dump_file"] for r in dump.select("dump_file").distinct().orderBy("dump_file").collect()]
-    current: DataFrame | None = None
+    current = current_table(spark, wh, "grants")
     out_rows = []
     for dump_file in files:
         rows = conform_grants_all(dump.where(F.col("dump_file") == dump_file))
@@ -377,13 +387,15 @@ def delta_grants(
         keys = current.select("project_number") if current is not None else spark.createDataFrame([], "project_number bigint")
         counts = count_staged(batch, keys, "project_number").first()
         merged = batch if current is None else upsert(current, batch, "project_number")
-        current = _write(merged, wh.new_version("grants"))
+        version = wh.new_version("grants")
+        current = _write(merged, version)
         cov = coverage(export, current).first()
         counts_df = spark.createDataFrame([counts.asDict()])
-        append_audit(spark, wh, counts_df, source_file=dump_file, table_name="grants", note="delta")
+        append_audit(spark, wh, [Logged(counts_df, dump_file, "grants", version)], "delta")
         out_rows.append(
             (dump_file, counts["rows_read"], counts["rows_inserted"], counts["rows_updated"], cov["projects"], cov["matched"])
         )
+    refresh_view(spark, wh, base_dir, _markers(spark, base_dir))
     schema = ("dump_file string, rows_read bigint, rows_inserted bigint, rows_updated bigint, "
               "projects bigint, matched bigint")
     return spark.createDataFrame(out_rows, schema)

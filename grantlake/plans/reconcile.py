@@ -9,8 +9,6 @@ side, and the table is written with its per-tag counts logged.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +24,6 @@ from grantlake.plans.classify import _GRANT_TYPE_CASE, grant_type_from_topic
 from grantlake.session import work_dir
 from grantlake.sources.tables import GRANT_DUMP, INSTITUTION_MARKERS, PROJECT_EXPORT, read_ordered, read_table
 
-log = logging.getLogger("grantlake.consolidate")
 
 CONSOLIDATED_COLUMNS = [
     "project_id", "source", "acronym", "title", "call", "start_date", "end_date",
@@ -104,13 +101,14 @@ def consolidated(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_BAS
 
 
 def consolidate(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Reconcile, log the per-tag counts, write the table and return it."""
+    """Reconcile, write the table, print its rows per source tag, and return it."""
     table = consolidated(spark, base_dir)
     target = out_dir or work_dir(spark, "consolidated")
     table.write.mode("errorifexists").parquet(target)
     written = spark.read.parquet(target)
-    for row in provenance_counts(written).collect():
-        log.info("consolidated rows with source %s: %d", row["tag"], row["n"])
+    counts = provenance_counts(written).collect()
+    for row in counts:
+        print(f"{row['tag']}: {row['n']} rows")
     return written.select(*CONSOLIDATED_COLUMNS)
 
 

@@ -23,10 +23,9 @@ from grantlake.functions.institutions import read_markers
 from grantlake.operators.conform import current_grants, current_projects
 from grantlake.operators.enrich import DEFAULT_BASE_URL, FACETS, SORTABLE, enriched_view
 from grantlake.operators.filters import (
-    FilterSpec,
-    apply_filter,
     folded_needle,
     request_predicate,
+    search,
     with_folded_text,
 )
 from grantlake.operators.ranking import TOP_K_LIMIT, first_positions, positions
@@ -182,13 +181,13 @@ MATCHES_CTE = f"""
 # ------------------------------------------------------------ single filters
 
 
-def _ids(view: DataFrame, spec: FilterSpec) -> DataFrame:
-    return apply_filter(view, spec).select("id")
+def _ids(spark: SparkSession, base_dir: str, **constraints) -> DataFrame:
+    return search(build_enriched(spark, base_dir), **constraints).select("id")
 
 
 def text_search(spark: SparkSession, base_dir: str, q: str | None = None) -> DataFrame:
     """Projects whose title, acronym, keywords or objective contain ``q``."""
-    return _ids(build_enriched(spark, base_dir), FilterSpec(q=q))
+    return _ids(spark, base_dir, q=q)
 
 
 def year_range(
@@ -199,38 +198,34 @@ def year_range(
     year_field: str = "start_year",
 ) -> DataFrame:
     """Projects whose start (or call) year lies within optional inclusive bounds."""
-    spec = FilterSpec(year_from=year_from, year_to=year_to, year_field=year_field)
-    return _ids(build_enriched(spark, base_dir), spec)
+    return _ids(spark, base_dir, year_from=year_from, year_to=year_to, year_field=year_field)
 
 
 def label_in(spark: SparkSession, base_dir: str, labels: list[str] | None = None) -> DataFrame:
     """Projects whose programme label is one of ``labels``; empty keeps all."""
-    view = build_enriched(spark, base_dir)
-    if not labels:
-        return view.select("id")
-    return view.where(F.coalesce(F.col("programme_label").isin(list(labels)), F.lit(False))).select("id")
+    return _ids(spark, base_dir, labels=labels)
 
 
 def programme_search(spark: SparkSession, base_dir: str, programme: str | None = None) -> DataFrame:
     """Projects whose label, code, framework or call contain ``programme``."""
-    return _ids(build_enriched(spark, base_dir), FilterSpec(programme=programme))
+    return _ids(spark, base_dir, programme=programme)
 
 
 def grant_search(spark: SparkSession, base_dir: str, pi: str | None = None, panel: str | None = None) -> DataFrame:
     """Projects whose grant researcher and panel contain the given texts."""
-    return _ids(build_enriched(spark, base_dir), FilterSpec(pi=pi, panel=panel))
+    return _ids(spark, base_dir, pi=pi, panel=panel)
 
 
 def equality_filter(
     spark: SparkSession, base_dir: str, institution: str | None = None, status: str | None = None
 ) -> DataFrame:
     """Projects with exactly the given institution label and status."""
-    return _ids(build_enriched(spark, base_dir), FilterSpec(institution=institution, status=status))
+    return _ids(spark, base_dir, institution=institution, status=status)
 
 
 def matched_only(spark: SparkSession, base_dir: str) -> DataFrame:
     """Projects that have a matching grant, whatever their label says."""
-    return _ids(build_enriched(spark, base_dir), FilterSpec(erc_only=True))
+    return _ids(spark, base_dir, erc_only=True)
 
 
 ALL_IDS_SQL = ENRICHED_CTE + "\nSELECT id FROM enriched"
@@ -743,8 +738,7 @@ def matched_recent_at(
     The everyday question of the search page, answered over the whole view
     and numbered newest first.
     """
-    spec = FilterSpec(erc_only=True, year_from=since_year, institution=institution)
-    hits = apply_filter(build_enriched(spark, base_dir), spec).select(
+    hits = search(build_enriched(spark, base_dir), erc_only=True, year_from=since_year, institution=institution).select(
         "id", "acronym", "title", "start_year", "institution", "erc_pi", "erc_panel"
     )
     ranked = positions(hits, [], [F.col("start_year").desc_nulls_last(), F.col("id").desc()])

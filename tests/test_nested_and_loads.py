@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from grantlake.operators.nested import (
+    _like_any,
     association_columns,
     association_predicate,
     category_columns,
@@ -96,6 +97,12 @@ def test_association_filter(spark):
     assert keep(names=["KUN"], since=None, call_patterns=["SUB-*"]) == []
 
 
+def test_call_patterns_span_lines_and_match_whole_values(spark):
+    values = spark.createDataFrame([("ERC-1",), ("ERC\n-1",), ("ERC-1\n",), ("xERC-1",)], "v string")
+    found = lambda pattern: [r[0] for r in values.where(_like_any(F.col("v"), [pattern])).collect()]
+    assert found("ERC*-1") == ["ERC-1", "ERC\n-1"] and found("ERC-1") == ["ERC-1"]
+
+
 def test_resume_twice_applies_nothing_the_second_time(spark, odd):
     wh = work_dir(spark, "resume_test")
     first = loads.resume_delta_load(spark, odd, warehouse=wh)
@@ -104,6 +111,25 @@ def test_resume_twice_applies_nothing_the_second_time(spark, odd):
     assert second.count() == 0
 
 
+def test_loads_share_one_warehouse(spark, odd):
+    root = work_dir(spark, "shared_test")
+    matched = lambda: spark.table("enriched").where("is_erc = 1").count()
+    built = sorted(loads.full_build(spark, odd, warehouse=root).collect())
+    wanted = matched()
+    assert wanted > 0
+    assert sorted(loads.full_build(spark, odd, warehouse=root).collect()) == built
+    again = loads.delta_projects(spark, odd, warehouse=root).collect()
+    assert sum(r["rows_inserted"] for r in again) == 0 and matched() == wanted
+    loads.delta_grants(spark, odd, warehouse=root)
+    assert matched() == wanted
+    # A version that a stopped run wrote without logging it is never read.
+    wh = loads.Warehouse(root)
+    before = loads.current_table(spark, wh, "projects").count()
+    spark.range(3).write.parquet(wh.new_version("projects"))
+    assert loads.current_table(spark, loads.Warehouse(root), "projects").count() == before
+    assert loads.resume_delta_load(spark, odd, warehouse=root).count() == 0 and matched() == wanted
+
+
 def test_streaming_restart_gives_the_same_table(spark, odd):
     work = work_dir(spark, "stream_test")
     first = sorted(tuple(r) for r in streams.stream_grant_upsert(spark, odd, work=work).collect())

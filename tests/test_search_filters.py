@@ -6,8 +6,8 @@ import re
 
 import pytest
 
-from grantlake.operators.filters import FilterSpec, apply_filter
-from grantlake.plans import search
+from grantlake.operators.filters import search
+from grantlake.plans.search import build_enriched
 
 
 def _fold(s: str) -> str:
@@ -21,54 +21,43 @@ def _like(value, text) -> bool:
     return re.fullmatch(".*" + pattern + ".*", _fold(value), re.S) is not None
 
 
-def _keep(row, spec: FilterSpec) -> bool:
-    s = spec.normalised()
-    if s.q and not any(_like(row[c], s.q) for c in ("title", "acronym", "keywords", "objective")):
-        return False
-    year = row["call_year"] if s.year_field == "call_year" else row["start_year"]
-    if s.year_from is not None and (year is None or year < s.year_from):
-        return False
-    if s.year_to is not None and (year is None or year > s.year_to):
-        return False
-    if s.programme_labels and row["programme_label"] not in s.programme_labels:
-        return False
-    cols = ("programme_label", "programme_code", "framework_programme", "call_identifier")
-    if s.programme and not any(_like(row[c], s.programme) for c in cols):
-        return False
-    if s.institution and row["institution"] != s.institution:
-        return False
-    if s.pi and not _like(row["erc_pi"], s.pi):
-        return False
-    if s.panel and not _like(row["erc_panel"], s.panel):
-        return False
-    if s.status and row["status"] != s.status:
-        return False
-    if s.erc_only and row["is_erc"] != 1:
-        return False
-    return True
+def _keep(row, spec: dict) -> bool:
+    text = {k: v.strip() for k, v in spec.items() if isinstance(v, str) and v.strip()}
+    inside = {"q": ("title", "acronym", "keywords", "objective"), "pi": ("erc_pi",), "panel": ("erc_panel",)}
+    inside["programme"] = ("programme_label", "programme_code", "framework_programme", "call_identifier")
+    year = row[spec.get("year_field", "start_year")]
+    low, high = spec.get("year_from"), spec.get("year_to")
+    return (
+        all(any(_like(row[c], text[k]) for c in columns) for k, columns in inside.items() if k in text)
+        and all(row[k] == text[k] for k in ("institution", "status") if k in text)
+        and (low is None or year is not None and year >= low)
+        and (high is None or year is not None and year <= high)
+        and (not spec.get("labels") or row["programme_label"] in [x.strip() for x in spec["labels"]])
+        and (not spec.get("erc_only") or row["is_erc"] == 1)
+    )
 
 
 SPECS = [
-    FilterSpec(q="sin"),
-    FilterSpec(q="a_o"),
-    FilterSpec(q=" 100% "),
-    FilterSpec(year_from=2018, year_to=2022),
-    FilterSpec(year_from=2021, year_field="call_year"),
-    FilterSpec(programme_labels=["ERC StG", "Health", " MSCA DN "]),
-    FilterSpec(programme="horizon"),
-    FilterSpec(programme="erc-2"),
-    FilterSpec(institution="KUN"),
-    FilterSpec(institution="KUN+KUH", status="SIGNED"),
-    FilterSpec(status="closed"),
-    FilterSpec(pi="a", panel="LS"),
-    FilterSpec(erc_only=True, year_from=2015),
-    FilterSpec(q="   ", programme=""),
+    dict(q="sin"),
+    dict(q="a_o"),
+    dict(q=" 100% "),
+    dict(year_from=2018, year_to=2022),
+    dict(year_from=2021, year_field="call_year"),
+    dict(labels=["ERC StG", "Health", " MSCA DN "]),
+    dict(programme="horizon"),
+    dict(programme="erc-2"),
+    dict(institution="KUN"),
+    dict(institution="KUN+KUH", status="SIGNED"),
+    dict(status="closed"),
+    dict(pi="a", panel="LS"),
+    dict(erc_only=True, year_from=2015),
+    dict(q="   ", programme=""),
 ]
 
 
 @pytest.fixture(scope="module")
 def view(spark, odd):
-    v = search.build_enriched(spark, odd).cache()
+    v = build_enriched(spark, odd).cache()
     rows = v.collect()
     return v, rows
 
@@ -76,6 +65,6 @@ def view(spark, odd):
 @pytest.mark.parametrize("spec", SPECS, ids=[repr(s) for s in SPECS])
 def test_filter_matches_brute_force(view, spec):
     df, rows = view
-    got = sorted(r["id"] for r in apply_filter(df, spec).select("id").collect())
+    got = sorted(r["id"] for r in search(df, **spec).select("id").collect())
     want = sorted(r["id"] for r in rows if _keep(r, spec))
     assert got == want

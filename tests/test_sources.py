@@ -28,6 +28,10 @@ def test_json_shapes_envelopes_and_rejects(spark):
             ("a.zip", "json.zip/one.json", 3, '{"id": "7", "acronym": "X"}'),
             ("a.zip", "json.zip/scalar.json", 4, "42"),
             ("a.zip", "json.zip/broken.json", 5, '{"id": "8", '),
+            # Made-up payloads with more than one document.
+            ("a.zip", "json.zip/trailing.json", 9, '{"id": "9"} trailing'),
+            ("a.zip", "json.zip/two.json", 10, '{"id": "10"} {"id": "11"}'),
+            ("a.zip", "json.zip/more.json", 11, '{"id": "12"}, {"id": "13"}'),
             ("a.zip", "json.zip/empty.json", 6, '{"results": []}'),
             ("a.zip", "information/changelog.json", 7, "not json"),
             ("a.zip", "json.zip/README.md", 8, "# notes"),
@@ -46,8 +50,8 @@ def test_json_shapes_envelopes_and_rejects(spark):
         ("json.zip/one.json", 0, "7", "X"),
         ("json.zip/projects.json", 0, "6", None),
     ]
-    rejects = [(r["member"], r["reason"]) for r in json_rejects(parsed).collect()]
-    assert rejects == [("json.zip/broken.json", "invalid_json")]
+    rejects = sorted((r["member"], r["reason"]) for r in json_rejects(parsed).collect())
+    assert rejects == [(f"json.zip/{x}.json", "invalid_json") for x in ("broken", "more", "trailing", "two")]
 
 
 def test_first_data_member_for_other_formats(spark):
