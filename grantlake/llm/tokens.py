@@ -15,6 +15,8 @@ from grantlake.sources.tables import read_table
 DOCUMENTS = "documents"
 #: Documents with more tokens than this don't fit the context of a small model.
 CONTEXT_TOKENS = 512
+#: Ids are decoded in groups of about this many, to bound memory; a longer sequence is a group.
+DECODED_AT_ONCE = 1 << 20
 
 
 def tokenizer_path(name: str) -> str:
@@ -56,7 +58,12 @@ def decode(spark: SparkSession, ids: Column | str, tokenizer: str) -> Column:
             raise ValueError("only vocabularies without a decoder can be decoded")
         lengths = np.nan_to_num(sequences.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
         first = np.concatenate([[0], lengths.cumsum()])
-        return known.decode(sequences.flatten().to_numpy(zero_copy_only=False), first).cast(pa.string())
+        values, parts, begin = sequences.flatten().to_numpy(zero_copy_only=False), [], 0
+        while begin < len(sequences):
+            end = max(begin + 1, int(np.searchsorted(first, first[begin] + DECODED_AT_ONCE, side="right")) - 1)
+            parts.append(known.decode(values[first[begin] : first[end]], first[begin : end + 1] - first[begin]).cast(pa.string()))
+            begin = end
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return texts(ids)
 
