@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 from grantlake.session import checkpoint_dir
 
 _LOW_BITS = 33
-# Above this many rows a page is ranked with the distributed sort; below it a
-# top-k (TakeOrderedAndProject) keeps only ``limit`` rows per task.
-TOP_K_LIMIT = 10_000
 
 
 def positions(
@@ -66,12 +63,10 @@ def positions(
 
 
 def first_positions(df: DataFrame, order: Sequence[Column], limit: int, name: str = "position") -> DataFrame:
-    """The first ``limit`` rows by ``order`` with their 1-based positions.
+    """The first ``limit`` rows by ``order`` with their 1-based positions, for short previews.
 
     Plans as a top-k: each task keeps ``limit`` rows, so the numbering window
-    sees at most ``limit`` rows.  ``limit`` is capped by ``TOP_K_LIMIT``.
+    sees at most ``limit`` rows.
     """
-    if limit > TOP_K_LIMIT:
-        raise ValueError(f"top-k limited to {TOP_K_LIMIT} rows; use positions()")
     top = df.orderBy(*order).limit(limit)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -37,12 +37,14 @@ from grantlake.operators.dedupe import drop_null_keys as keep_keyed
 from grantlake.operators.dedupe import last_per_key
 from grantlake.operators.enrich import DEFAULT_BASE_URL
 from grantlake.plans import duck
+from grantlake.session import work_dir
 from grantlake.sources.tables import (
     GRANT_DUMP,
     INSTITUTION_MARKERS,
     PROJECT_EXPORT,
     read_ordered,
     read_table,
+    table_path,
 )
 
 # ---------------------------------------------------------------- call tokens
@@ -388,11 +390,17 @@ FROM {duck.CURRENT_GRANTS}
 # ---------------------------------------------------------------- keyless rows
 
 
-def drop_null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows each source loses to a missing key; the kept rows go on to loading."""
+def drop_null_keys(spark: SparkSession, base_dir: str, keyed_dir: str | None = None) -> DataFrame:
+    """Rows each source loses to a missing key.
+
+    The kept rows are written under ``keyed_dir`` as landed tables, which
+    loads can read.
+    """
+    keyed_dir = keyed_dir or work_dir(spark, "keyed")
     out = None
     for source, key in ((PROJECT_EXPORT, "id"), (GRANT_DUMP, "project_number")):
         df = read_table(spark, base_dir, source)
+        keep_keyed(df, key).write.mode("errorifexists").parquet(table_path(keyed_dir, source))
         counts = df.agg(
             F.count(F.lit(1)).alias("rows_in"),
             F.count(F.col(key)).alias("rows_kept"),
@@ -406,11 +414,6 @@ def drop_null_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def keyed_rows(df: DataFrame, key: str) -> DataFrame:
-    """The filtered table handed on to loading: rows whose key is not NULL."""
-    return keep_keyed(df, key)
-
-
 DROP_NULL_KEYS_SQL = """
 SELECT 'project_export' AS source, count(*) AS rows_in, count(id) AS rows_kept,
        count(*) - count(id) AS rows_dropped FROM project_export

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantlake.functions.institutions import read_markers
@@ -28,11 +28,11 @@ from grantlake.operators.filters import (
     search,
     with_folded_text,
 )
-from grantlake.operators.ranking import TOP_K_LIMIT, first_positions, positions
+from grantlake.operators.ranking import first_positions, positions
 from grantlake.operators.requests import MAX_PAGE_SIZE, REQUEST_COLUMNS, parse_requests
 from grantlake.plans import duck
 from grantlake.plans.classify import _ERC_CASE, _FAMILY_SQL, _MSCA_CASE
-from grantlake.session import checkpoint_dir, work_dir
+from grantlake.session import work_dir
 from grantlake.sources.tables import (
     GRANT_DUMP,
     INSTITUTION_MARKERS,
@@ -46,19 +46,26 @@ from grantlake.sources.tables import (
 # more are answered in several joins of this size.
 MAX_REQUESTS_PER_JOIN = 20_000
 
-NUMERIC_SORT = {"id", "is_erc", "start_year", "end_year", "call_year", "ec_max_contribution", "total_cost"}
+REAL_SORT = {"ec_max_contribution", "total_cost"}
+NUMERIC_SORT = REAL_SORT | {"id", "is_erc", "start_year", "end_year", "call_year"}
 
 
 def build_enriched(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """The enriched view of the landed tables, registered as ``enriched``."""
-    projects = current_projects(read_table(spark, base_dir, PROJECT_EXPORT))
-    grants = current_grants(read_table(spark, base_dir, GRANT_DUMP))
-    rules = read_markers(read_ordered(spark, base_dir, INSTITUTION_MARKERS), "view")
-    view = enriched_view(projects, grants, rules, base_url)
+    view = enriched_export(spark, base_dir, read_table(spark, base_dir, PROJECT_EXPORT), base_url)
     view.createOrReplaceTempView("enriched")
     return view
 
 
+def enriched_export(
+    spark: SparkSession, base_dir: str, export: DataFrame, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
+    """The enriched view of some export rows with all landed grants."""
+    grants = current_grants(read_table(spark, base_dir, GRANT_DUMP))
+    rules = read_markers(read_ordered(spark, base_dir, INSTITUTION_MARKERS), "view")
+    return enriched_view(current_projects(export), grants, rules, base_url)
+
+
 ENRICHED_COLUMNS = [
     "id", "start_year", "call_year", "is_erc", "erc_pi", "erc_panel",
     "erc_grant_type", "institution", "project_url",
@@ -250,11 +257,6 @@ REQUEST_PARSE_SQL = (
 )
 
 
-def invalid_requests(requests: DataFrame) -> DataFrame:
-    """Requests reported instead of answered, with their raw paging text."""
-    return requests.where(~F.col("valid")).select("request_id", "kind", "page", "page_size")
-
-
 def _prepared(requests: DataFrame) -> DataFrame:
     """Parsed requests with their search texts folded once, ready to join."""
     return requests.select(
@@ -330,7 +332,12 @@ def result_count(spark: SparkSession, base_dir: str) -> DataFrame:
     view = build_enriched(spark, base_dir)
     reqs = parsed_requests(spark, base_dir).where(F.col("valid"))
     counts = match_requests(view, reqs).groupBy("request_id").agg(F.count(F.lit(1)).alias("total"))
-    out = reqs.select("request_id", "page_size").join(counts, "request_id", "left")
+    return page_totals(reqs, counts)
+
+
+def page_totals(requests: DataFrame, counts: DataFrame) -> DataFrame:
+    """Matches and pages of every request, those without matches included."""
+    out = requests.select("request_id", "page_size").join(counts, "request_id", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
     pages = F.ceil(total / F.col("page_size")).cast("bigint")
     return out.select("request_id", total.alias("total"), "page_size", pages.alias("pages"))
@@ -351,21 +358,22 @@ WHERE r.valid
 
 
 def with_sort_keys(df: DataFrame, sort: Column) -> DataFrame:
-    """Project a per-request sort column into one numeric and one text key.
+    """Project a per-request sort column into a whole, a real and a text key.
 
-    Only one of the two is set per request; projecting them once keeps the
-    sort expressions small.
+    Only one of them is set per request; projecting them once keeps the sort
+    expressions small.  Whole numbers keep all their digits.
     """
-    num = None
-    txt = None
-    for c in SORTABLE:
-        if c in NUMERIC_SORT:
-            val = F.col(c).cast("double")
-            num = F.when(sort == c, val) if num is None else num.when(sort == c, val)
-        else:
-            val = F.col(c)
-            txt = F.when(sort == c, val) if txt is None else txt.when(sort == c, val)
-    return df.withColumns({"_num_key": num, "_txt_key": txt})
+    def key(names: list[str], dtype: str) -> Column:
+        return F.coalesce(*[F.when(sort == c, F.col(c).cast(dtype)) for c in names])
+
+    return df.withColumns({
+        "_int_key": key([c for c in SORTABLE if c in NUMERIC_SORT - REAL_SORT], "bigint"),
+        "_real_key": key([c for c in SORTABLE if c in REAL_SORT], "double"),
+        "_text_key": key([c for c in SORTABLE if c not in NUMERIC_SORT], "string"),
+    })
+
+
+SORT_KEYS = ["_int_key", "_real_key", "_text_key"]
 
 
 def _sort_keys(direction: Column) -> list[Column]:
@@ -376,55 +384,25 @@ def _sort_keys(direction: Column) -> list[Column]:
     """
     asc = direction == "ASC"
     return [
-        F.when(asc, F.col("_num_key")).asc_nulls_first(),
-        F.when(asc, F.col("_txt_key")).asc_nulls_first(),
-        F.when(~asc, F.col("_num_key")).desc_nulls_last(),
-        F.when(~asc, F.col("_txt_key")).desc_nulls_last(),
+        *[F.when(asc, F.col(c)).asc_nulls_first() for c in SORT_KEYS],
+        *[F.when(~asc, F.col(c)).desc_nulls_last() for c in SORT_KEYS],
         F.col("id").desc(),
     ]
 
 
-def _sort_text(sort: Column) -> Column:
-    out = None
-    for c in SORTABLE:
-        val = F.col(c).cast("string")
-        out = F.when(sort == c, val) if out is None else out.when(sort == c, val)
-    return out
-
-
-# Deepest page end ranked with a per-request top-k; deeper pages use the
-# distributed ranking.  Spark keeps a literal top-k per request inside each
-# map task (a partial window group limit) up to this size.
-TOP_K_PER_REQUEST = 1000
-
-
-def search_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+def search_batch(spark: SparkSession, base_dir: str, totals_dir: str | None = None) -> DataFrame:
     """Ordered project ids of the requested page of every valid search request.
 
-    Requests whose page ends within the first ``TOP_K_PER_REQUEST`` ranks
-    keep only that many rows per request and task before the shuffle (an
-    exact top-k: later ranks cannot reach the page).  Deeper pages rank all
-    their matches with the distributed sort.  When both kinds occur, the
-    view is matched once and the matches are checkpointed for both paths.
+    The matches and pages of every request are written to ``totals_dir``.
     """
     view = build_enriched(spark, base_dir)
     reqs = parsed_requests(spark, base_dir).where((F.col("kind") == "search") & F.col("valid"))
-    page_end = F.col("page") * F.col("page_size")
-    order = _sort_keys(F.col("direction"))
-    matches = with_sort_keys(match_requests(view, reqs, SORTABLE), F.col("sort"))
-    has_deep = reqs.where(page_end > TOP_K_PER_REQUEST).count() > 0
-    if has_deep:
-        checkpoint_dir(spark)
-        matches = matches.checkpoint(eager=True)
-    w = Window.partitionBy("request_id").orderBy(*order)
-    ranked = (
-        matches.where(page_end <= TOP_K_PER_REQUEST)
-        .withColumn("position", F.row_number().over(w).cast("bigint"))
-        .where(F.col("position") <= F.lit(TOP_K_PER_REQUEST))
+    matches = with_sort_keys(match_requests(view, reqs, SORTABLE), F.col("sort")).select(
+        "request_id", "page", "page_size", "direction", *SORT_KEYS, "id"
     )
-    if has_deep:
-        deep = matches.where(page_end > TOP_K_PER_REQUEST)
-        ranked = ranked.unionByName(positions(deep, ["request_id"], order))
+    ranked = positions(matches, ["request_id"], _sort_keys(F.col("direction")))
+    counts = ranked.groupBy("request_id").agg(F.max("position").alias("total"))
+    page_totals(reqs, counts).write.mode("errorifexists").parquet(totals_dir or work_dir(spark, "search_totals"))
     first = (F.col("page") - 1) * F.col("page_size")
     page = ranked.where((F.col("position") > first) & (F.col("position") <= first + F.col("page_size")))
     return page.select("request_id", "position", "id")
@@ -486,6 +464,20 @@ FROM req r JOIN enriched e ON r.project_id = e.id WHERE r.kind = 'lookup'
 # ------------------------------------------------------------ pages and order
 
 
+def numbered(rows: DataFrame, sort: str = "start_year", direction: str = "desc") -> DataFrame:
+    """Rows with their ``position`` by a sortable column (else start year): NULLs lowest, ties by id descending."""
+    key = F.col(sort if sort in SORTABLE else "start_year")
+    first = key.asc_nulls_first() if str(direction).lower() == "asc" else key.desc_nulls_last()
+    return positions(rows, [], [first, F.col("id").desc()])
+
+
+def page_bounds(page: int, page_size: int) -> tuple[int, int]:
+    """First and last position of a page; a size outside 1 to ``MAX_PAGE_SIZE`` is brought inside."""
+    size = max(1, min(int(page_size), MAX_PAGE_SIZE))
+    last = max(1, int(page)) * size
+    return last - size + 1, last
+
+
 def result_page(
     spark: SparkSession,
     base_dir: str,
@@ -493,22 +485,14 @@ def result_page(
     page_size: int = 25,
     sort: str = "start_year",
     direction: str = "desc",
+    **constraints,
 ) -> DataFrame:
-    """One page of the whole view sorted by an allowed column, ties by id desc."""
-    page = max(1, int(page))
-    page_size = max(1, min(int(page_size), MAX_PAGE_SIZE))
+    """One page of the projects that match a search (see ``filters.search``), sorted by an allowed column."""
     sort = sort if sort in SORTABLE else "start_year"
-    asc = str(direction).lower() == "asc"
-    key = F.col(sort).asc_nulls_first() if asc else F.col(sort).desc_nulls_last()
-    order = [key, F.col("id").desc()]
-    view = build_enriched(spark, base_dir).select("id", F.col(sort).alias("_sort_value"), sort)
-    last = page * page_size
-    if last <= TOP_K_LIMIT:
-        ranked = first_positions(view, order, last)
-    else:
-        ranked = positions(view, [], order)
-    chosen = ranked.where((F.col("position") > last - page_size) & (F.col("position") <= last))
-    return chosen.select("position", "id", F.col("_sort_value").cast("string").alias("sort_value"))
+    hits = search(build_enriched(spark, base_dir), **constraints)
+    ranked = numbered(hits.select(*dict.fromkeys(["id", sort])), sort, direction)
+    chosen = ranked.where(F.col("position").between(*page_bounds(page, page_size)))
+    return chosen.select("position", "id", F.col(sort).cast("string").alias("sort_value"))
 
 
 RESULT_PAGE_SQL = (
@@ -522,11 +506,10 @@ SELECT position, id, sort_value FROM (
 )
 
 
-def sorted_result(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every project, newest start year first, ties by id descending, numbered."""
-    view = build_enriched(spark, base_dir).select("id", "start_year")
-    ranked = positions(view, [], [F.col("start_year").desc_nulls_last(), F.col("id").desc()])
-    return ranked.select("position", "id", "start_year")
+def sorted_result(spark: SparkSession, base_dir: str, **constraints) -> DataFrame:
+    """Every project that matches a search, newest start year first, ties by id descending, numbered."""
+    hits = search(build_enriched(spark, base_dir), **constraints)
+    return numbered(hits.select("id", "start_year")).select("position", "id", "start_year")
 
 
 SORTED_RESULT_SQL = (
@@ -557,27 +540,31 @@ def filtered_export(spark: SparkSession, base_dir: str, out_dir: str | None = No
 
 
 def write_exports(rows: DataFrame, requests: DataFrame, columns: list[str], target: str) -> None:
-    """One folder per request; ordered rows; empty requests keep the schema.
+    """One folder per request in a new folder; ordered rows; empty requests keep the schema.
 
     Rows are range-partitioned by (request, position), so a request that
     matches most of the view is written by many tasks, and part files follow
-    the export order.
+    the export order.  An empty table is written once and copied to the
+    requests without matches.
     """
     spark = rows.sparkSession
-    answered = rows.select("request_id").distinct()
-    empty = requests.join(answered, "request_id", "left_anti").collect()
     (
         rows.repartitionByRange("request_id", "position")
         .sortWithinPartitions("request_id", "position")
         .select("request_id", "position", *columns)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("request_id")
         .parquet(target)
     )
-    schema = rows.select("position", *columns).schema
-    for row in empty:
-        path = os.path.join(target, f"request_id={row['request_id']}")
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    empty = work_dir(spark, "empty_export")
+    spark.createDataFrame([], rows.select("position", *columns).schema).write.parquet(empty)
+    source = hadoop.Path(empty)
+    unanswered = requests.join(rows.select("request_id").distinct(), "request_id", "left_anti")
+    for row in unanswered.toLocalIterator():
+        copy = hadoop.Path(target, f"request_id={row['request_id']}")
+        hadoop.FileUtil.copy(source.getFileSystem(conf), source, copy.getFileSystem(conf), copy, False, conf)
 
 
 FILTERED_EXPORT_SQL = (
@@ -591,6 +578,32 @@ FROM matches m JOIN req r USING (request_id) WHERE r.kind = 'export'
 """
 )
 
+# ------------------------------------------------------------------ alerts
+
+
+def search_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Projects that began or ceased to match a saved search with the newest export file.
+
+    Only projects in that file can change sides, so only they are matched,
+    with and without its rows.
+    """
+    export = read_table(spark, base_dir, PROJECT_EXPORT)
+    newest = export.agg(F.max_by("source_file", "batch_no")).first()[0]
+    fresh = F.col("source_file") == F.lit(newest)
+    touched = export.join(export.where(fresh).select("id").distinct(), "id", "left_semi")
+    requests = parsed_requests(spark, base_dir).where(F.col("kind") == "search")
+
+    def matches(rows: DataFrame, after: bool) -> DataFrame:
+        found = match_requests(enriched_export(spark, base_dir, rows), requests)
+        return found.select("request_id", "id", F.lit(after).alias("after"))
+
+    sides = matches(touched, True).unionByName(matches(touched.where(~fresh), False))
+    changed = sides.groupBy("request_id", "id").agg(F.every("after").alias("always"), F.some("after").alias("ever"))
+    return changed.where(F.col("always") == F.col("ever")).select(
+        "request_id", "id", F.when(F.col("always"), "new").otherwise("gone").alias("change")
+    )
+
+
 # ------------------------------------------------------------------ facets
 
 

@@ -19,8 +19,6 @@ from grantlake.functions.text import clean_text
 KEY_CANDIDATES = ("projectID", "id", "projectId", "project_id", "rcn")
 # Sheet names (any case) that mark the main sheet, tried in workbook order.
 MAIN_SHEET_NAMES = ("project", "projects", "data", "results", "extraction", "export")
-# Header tables at most this large are broadcast to the data rows.
-MAX_BROADCAST_SHEETS = 100_000
 
 
 def sheet_headers(rows: DataFrame) -> DataFrame:
@@ -39,8 +37,6 @@ def workbook_cells(rows: DataFrame, sheets: str = "all") -> DataFrame:
     headers = rows.where(F.col("row_no") == 0).select(
         "workbook", "sheet_no", F.col("cells").alias("_header_cells")
     )
-    if headers.count() <= MAX_BROADCAST_SHEETS:
-        headers = F.broadcast(headers)
     data = rows.where(F.col("row_no") >= 1)
     paired = data.join(headers, ["workbook", "sheet_no"], "inner")
     zipped = paired.select(

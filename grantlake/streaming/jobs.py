@@ -148,6 +148,12 @@ def _archive_batch(batch: DataFrame, batch_id: int, records_dir: str, rejects_di
     rows.write.mode("errorifexists").parquet(os.path.join(records_dir, suffix))
 
 
+def streamed_rejects(spark: SparkSession, work: str) -> DataFrame | None:
+    """Rejects of the batches that finished; those of an interrupted try are left out."""
+    done = [os.path.basename(v) for v in complete_versions(spark, os.path.join(work, "records"))]
+    return spark.read.parquet(*[os.path.join(work, "rejects", v) for v in done]) if done else None
+
+
 def stream_archive_records(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Parse archive members into project records and rejects as they land.
 

@@ -30,16 +30,11 @@ from grantlake.operators.upsert import upsert
 VERSION_PREFIX = "batch="
 
 
-def landed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A file stream over the Parquet files of ``name`` landing in ``folder``."""
-    pattern = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+def landed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """A file stream over the Parquet files, or folders of part files, of ``name`` in ``folder``."""
+    landed = os.path.join(folder, f"{name}*.parquet")
+    stream = spark.readStream.schema(spark.read.parquet(landed).schema)
+    return stream.option("maxFilesPerTrigger", max_files_per_trigger).parquet(landed)
 
 
 def _fs(spark: SparkSession, path: str):
