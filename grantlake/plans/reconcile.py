@@ -31,6 +31,41 @@ CONSOLIDATED_COLUMNS = [
 ]
 
 
+# Columns that only one source has: name in the table, landed column.
+GRANT_ONLY = {
+    "principal_investigator": "researcher",
+    "host_institutions": "host_institution",
+    "call_year": "call_year",
+    "country_name": "country",
+    "region": "region",
+    "domain": "domain",
+    "panel": "panel",
+}
+PROJECT_ONLY = {
+    "rcn": "rcn",
+    "grant_doi": "grantDoi",
+    "status": "status",
+    "duration": "duration",
+    "total_cost": "totalCost",
+    "coordinator_name": "coordinator_name",
+    "coordinator_short_name": "coordinator_shortName",
+    "country_code": "coordinator_country",
+    "coordinator_ec_contribution": "coordinator_ecContribution",
+    "coordinator_activity_type": "coordinator_activityType",
+    "nuts_code": "coordinator_nutsCode",
+    "nuts_name": "coordinator_nutsName",
+    "org_names": "org_names",
+    "org_countries": "org_countries",
+    "programme_code": "programme_code",
+    "topic_code": "topic_code",
+    "topic_title": "topic_title",
+    "call_title": "call_title",
+    "keywords": "keywords",
+    "ec_signature_date": "ecSignatureDate",
+    "termination_date": "terminationDate",
+}
+
+
 def _current_sides(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     grants = last_per_key(read_table(spark, base_dir, GRANT_DUMP), "project_number", ["dump_file", "row_no"])
     projects = last_per_key(read_table(spark, base_dir, PROJECT_EXPORT), "id", ["batch_no", "row_no"])
@@ -76,9 +111,8 @@ def consolidated(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_BAS
         p("p_topic_title").alias("_topic"),
         prefer(p("p_objective"), g("g_abstract")).alias("objective"),
         prefer(p("p_frameworkProgramme"), g("g_programme")).alias("framework_programme"),
-        clean_text(g("g_researcher")).alias("principal_investigator"),
-        clean_text(g("g_host_institution")).alias("host_institutions"),
-        clean_text(p("p_org_names")).alias("org_names"),
+        *[clean_text(g(f"g_{landed}")).alias(name) for name, landed in GRANT_ONLY.items()],
+        *[clean_text(p(f"p_{landed}")).alias(name) for name, landed in PROJECT_ONLY.items()],
         F.when(clean_text(g("g_project_link")).isNotNull(), g("g_project_link")).alias("_link"),
     )
     return chosen.select(
@@ -93,9 +127,8 @@ def consolidated(spark: SparkSession, base_dir: str, base_url: str = DEFAULT_BAS
         grant_type_from_topic(F.col("_grant_type"), F.col("_topic")).alias("grant_type"),
         "objective",
         "framework_programme",
-        "principal_investigator",
-        "host_institutions",
-        "org_names",
+        *GRANT_ONLY,
+        *PROJECT_ONLY,
         F.coalesce(F.col("_link"), project_url(F.col("project_id"), base_url)).alias("project_url"),
     )
 
@@ -165,10 +198,17 @@ FROM (VALUES ('both'), ('grant_only'), ('project_only'), ('total')) t(tag)
 
 # Column order of the consolidated table: identity, people and type, dates and
 # money, programme, text, institutions, link.
+# The consolidated table in reading order.
 RESHAPED_COLUMNS = [
-    "project_id", "source", "acronym", "principal_investigator", "title", "grant_type",
-    "start_date", "end_date", "eu_contribution", "call", "framework_programme", "objective",
-    "host_institutions", "org_names", "project_url",
+    "project_id", "acronym", "principal_investigator", "title", "grant_type", "start_date", "end_date",
+    "call_year", "call", "call_title", "domain", "panel",
+    "host_institutions", "org_names", "org_countries", "coordinator_name", "coordinator_short_name",
+    "objective", "status", "duration", "eu_contribution", "total_cost",
+    "framework_programme", "programme_code", "topic_code", "topic_title", "keywords",
+    "country_name", "country_code", "region", "nuts_code", "nuts_name",
+    "coordinator_ec_contribution", "coordinator_activity_type",
+    "ec_signature_date", "termination_date",
+    "source", "rcn", "grant_doi", "project_url",
 ]
 
 
@@ -236,11 +276,12 @@ FROM g FULL OUTER JOIN p ON g.project_number = p.id
 RESHAPE_COLUMNS_SQL = (
     _FILTERED_CTE
     + f"""
-SELECT coalesce(g.project_number, p.id) AS project_id,
+SELECT {', '.join(RESHAPED_COLUMNS)} FROM (SELECT coalesce(g.project_number, p.id) AS project_id,
   CASE WHEN g.project_number IS NOT NULL AND p.id IS NOT NULL THEN 'both'
        WHEN g.project_number IS NOT NULL THEN 'grant_only' ELSE 'project_only' END AS source,
   {_prefer_sql('g.acronym', 'p.acronym')} AS acronym,
-  {duck.clean('g.researcher')} AS principal_investigator,
+  {', '.join(f"{duck.clean('g.' + landed)} AS {name}" for name, landed in GRANT_ONLY.items())},
+  {', '.join(f"{duck.clean('p.' + landed)} AS {name}" for name, landed in PROJECT_ONLY.items())},
   {_prefer_sql('p.title', 'g.project_title')} AS title,
   coalesce({duck.clean('g.grant_type')}, {_GRANT_TYPE_CASE}) AS grant_type,
   {duck.timestamp(_prefer_raw_sql('p.startDate', 'g.start_date'))} AS start_date,
@@ -249,10 +290,8 @@ SELECT coalesce(g.project_number, p.id) AS project_id,
   {_prefer_sql('g.call', 'p.call_identifier')} AS call,
   {_prefer_sql('p.frameworkProgramme', 'g.programme')} AS framework_programme,
   {_prefer_sql('p.objective', 'g.abstract')} AS objective,
-  {duck.clean('g.host_institution')} AS host_institutions,
-  {duck.clean('p.org_names')} AS org_names,
   CASE WHEN {duck.clean('g.project_link')} IS NOT NULL THEN g.project_link
        ELSE '{DEFAULT_BASE_URL}' || CAST(coalesce(g.project_number, p.id) AS VARCHAR) END AS project_url
-FROM g FULL OUTER JOIN p ON g.project_number = p.id
+FROM g FULL OUTER JOIN p ON g.project_number = p.id)
 """
 )
