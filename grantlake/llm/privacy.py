@@ -1,15 +1,17 @@
 """Find and mask personal data: patterns, and words that give away whose data it was.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Each different value is a protected entity.  Words that stand beside one
-entity in several contexts, and that seldom occur in documents without it,
-reveal the entity even where it is masked: knowing the word leaves little
-uncertainty about the entity.  These words are found from co-occurrence over
-the whole corpus and masked too.  Everything is DataFrame expressions.
+Each different value is a protected entity.  Words that seldom occur in texts
+without an entity reveal it even where it is masked: knowing the word leaves
+little uncertainty about the entity.  These words are found from co-occurrence
+in whole texts over the whole corpus and masked too.  Everything is DataFrame
+expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,15 +27,11 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 SPANS = "array<struct<start: int, rank: int, end: int, kind: string, value: string>>"
 
-#: A word is tied to an entity by at least so many different contexts,
-LEAST_CONTEXTS = 3
-#: if at least this share of the documents with the word hold the entity,
+#: A word reveals an entity if at least this share of the texts with the word hold the entity,
 LEAST_SHARE = 0.5
 #: and the word tells at least so many bits about the entity.
 LEAST_BITS = 3.0
-#: Words on either side of an entity that count as its context, and the characters they are looked for in.
-CONTEXT_WORDS, CONTEXT_CHARS = 5, 200
-TERM = r"\p{L}{3,}+"
+TERM = r"\p{L}++"
 
 
 def digits(value: Column) -> Column:
@@ -88,16 +86,16 @@ def terms_of(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
-def entity_contexts(documents: DataFrame) -> DataFrame:
-    """One row for each entity, document and word beside it, with a hash of the whole context."""
-    spans = documents.select("doc_id", "text", F.explode(pattern_spans(F.col("text"))).alias("span"))
-    start, end = F.col("span.start"), F.col("span.end")
-    before = terms_of(F.substring("text", F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS))))
-    after = terms_of(F.substring("text", end + 1, F.lit(CONTEXT_CHARS)))
-    near = F.concat(F.slice(F.reverse(before), 1, CONTEXT_WORDS), F.slice(after, 1, CONTEXT_WORDS))
-    return spans.select("doc_id", F.lower("span.value").alias("entity"), near.alias("near")).select(
-        "doc_id", "entity", F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term")
-    )
+def text_words(documents: DataFrame) -> DataFrame:
+    """The entities of every different text, and its words outside them.
+
+    Texts count as one if they differ only in case, signs and white space.
+    """
+    name = F.xxhash64(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]++", " "))
+    found = documents.where("text is not null").select("text", name.alias("name"), pattern_spans(F.col("text")).alias("spans"))
+    terms = terms_of(masked_text(F.col("text"), F.col("spans"), lambda span: F.lit(" ")))
+    entities = F.array_distinct(F.transform("spans", lambda x: F.lower(x["value"])))
+    return found.select("name", entities.alias("entities"), F.array_distinct(terms).alias("terms")).dropDuplicates(["name"])
 
 
 def document_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
@@ -109,18 +107,31 @@ def document_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
 def revealing_terms(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Terms that reveal an entity: term, entity, share and bits.
 
-    The information is log2(P(entity | term) / P(entity)), over documents.
-    Contexts are counted once however many copies a text has, so the words of
-    a copied text aren't taken for a tie.
+    The information is log2(P(entity | term) / P(entity)), over different
+    texts.  A single text ties a word to an entity only if the entity has no
+    more than one other text.  Of entities that occur in exactly the same
+    texts, the first stands for all, so a long list of addresses isn't paired
+    with each of its words.
     """
-    near = entity_contexts(documents).groupBy("entity", "term", "context").agg(F.count_distinct("doc_id").alias("n"))
-    tied = near.groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS)
-    tied = saved(spark, tied, "tied-terms")
-    having = document_terms(documents, tied).groupBy("term").agg(F.count("*").alias("with_term"))
-    most = tied.groupBy("entity").agg(F.max("together").alias("with_entity"))
-    share = F.least(F.col("together") / F.col("with_term"), F.lit(1.0))
-    bits = F.log2(share * F.lit(documents.count()) / F.col("with_entity"))
-    found = tied.join(having, "term").join(most, "entity").select("term", "entity", share.alias("share"), bits.alias("bits"))
+    words = saved(spark, text_words(documents), "text-words")
+    total = words.count()
+    holds = F.size("entities") > 0
+
+    # A share of half and three bits leave only words that occur mostly beside entities, and not in most texts.
+    terms = words.select(holds.cast("int").alias("holds"), F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"), F.sum("holds").alias("beside"))
+    possible = (F.col("beside") >= LEAST_SHARE * F.col("with_term")) & (F.col("with_term") * LEAST_SHARE * 2**LEAST_BITS <= total)
+    terms = saved(spark, terms.where(possible).select("term", "with_term"), "possible-terms")
+
+    held = words.where(holds).select("name", F.explode("entities").alias("entity"))
+    places = held.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor("name").alias("one"), F.bit_xor(F.xxhash64("name")).alias("other"))
+    first = places.groupBy("with_entity", "one", "other").agg(F.min("entity").alias("entity")).where(F.col("with_entity") * 2**LEAST_BITS <= total)
+    entities = held.join(first.select("entity", "with_entity"), "entity")
+
+    beside = words.where(holds).select("name", F.explode("terms").alias("term")).join(terms, "term")
+    tied = beside.join(entities, "name").groupBy("term", "entity", "with_term", "with_entity").agg(F.count("*").alias("together"))
+    share = F.col("together") / F.col("with_term")
+    bits = F.log2(share * F.lit(total) / F.col("with_entity"))
+    found = tied.where((F.col("together") > 1) | (F.col("with_entity") <= 2)).select("term", "entity", share.alias("share"), bits.alias("bits"))
     return saved(spark, found.where((F.col("share") >= LEAST_SHARE) & (F.col("bits") >= LEAST_BITS)), "revealing-terms")
 
 
@@ -138,13 +149,17 @@ def find_personal_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
     return joined.withColumn("spans", F.sort_array(F.concat("base_spans", revealed))).drop("_doc_id", "_terms")
 
 
-def masked_text(text: Column, spans: Column) -> Column:
-    """The text with every span replaced by its kind in angle brackets; of overlapping spans, the first is named."""
+def kind_mark(span: Column) -> Column:
+    return F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+
+
+def masked_text(text: Column, spans: Column, mark: Callable[[Column], Column] = kind_mark) -> Column:
+    """The text with every span replaced by its mark, its kind in angle brackets; of overlapping spans, the first is named."""
 
     def add(state: Column, span: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
         apart = span["start"] >= state["at"]
-        out = F.when(apart, F.concat(state["out"], gap, F.lit("<"), F.upper(span["kind"]), F.lit(">"))).otherwise(state["out"])
+        out = F.when(apart, F.concat(state["out"], gap, mark(span))).otherwise(state["out"])
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
 
     rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))

@@ -80,6 +80,17 @@ def test_revealing_terms_are_masked(spark):
     assert privacy.revealing_terms(spark, copies).count() == 0
 
 
+def test_names_of_rare_entities_are_masked(spark):
+    # Invented people and addresses: one address occurs once, one under a footer that all its texts share, one beside a name of two letters.
+    common = "the words of a text today with some more words that all of the other texts have too"
+    texts = [f"Quillon {common} {common} x@b.com {common}", f"{common} 王伟 +49 170 1234567 {common}"]
+    texts += [f"{common} {animal} Regards Vandermoor y@b.com of the words" for animal in ("other", "today", "more", "some")]
+    texts += [f"{common} regards {'more ' * k}" for k in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {x.term for x in privacy.revealing_terms(spark, documents).collect()}
+    assert found == {"quillon", "王伟", "vandermoor"}
+
+
 def test_toxicity_on_held_out_texts():
     draw = random.Random(6)
     # Invented words stand for insults; half of the texts hold forms of them that training never saw.
