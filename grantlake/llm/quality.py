@@ -4,8 +4,10 @@ Every document has a vector of statistics: mean word length, and the shares
 of symbols, repeated lines and repeated phrases.  For each language and
 source, the centre and covariance are those of the three quarters of the
 documents that lie closest together (the minimum covariance determinant,
-reached by repeated concentration).  A document far from the centre, measured
-in that covariance, is rejected.  Everything is DataFrame expressions.
+reached by repeated concentration).  The fewer documents a source has, the
+more its estimates are drawn towards those of its language.  A document far
+from the centre, measured in that covariance, is rejected.  Everything is
+DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ LEAST_SPREAD = {"word_length": 0.06, "symbols": 0.05, "dup_lines": 0.1, "repeats
 CENTRAL_SHARE, CONSISTENCY = 0.75, 1.49
 #: Concentration steps; the determinant hardly falls after the third.
 STEPS = 3
-#: Groups with fewer documents are estimated together.
-LEAST_GROUP = 200
+#: The estimates of a language count as much as so many documents of the source.
+LANGUAGE_WEIGHT = 200
 #: Squared distance beyond which a document is rejected; of normal data, one in a hundred thousand lies further out.
 FARTHEST = 28.5
 
@@ -95,23 +97,29 @@ def distance() -> Column:
     return reduce(lambda a, b: a + b, (x * x for x in solved))
 
 
-def estimates(rows: DataFrame, keys: list[str], scale: float) -> DataFrame:
-    """Mean and Cholesky factor of the covariance for each group."""
-    size = range(len(STATISTICS))
-    sums = [F.avg(x).alias(f"mean_{i}") for i, x in enumerate(STATISTICS)]
-    sums += [F.covar_pop(STATISTICS[i], STATISTICS[j]).alias(f"cov_{i}{j}") for i in size for j in range(i + 1)]
-    found = rows.groupBy(*keys).agg(*sums)
-    for i in size:
-        for j in range(i + 1):
-            value = F.col(f"cov_{i}{j}") * scale
-            value = value + LEAST_SPREAD[STATISTICS[i]] ** 2 if i == j else value
-            value = reduce(lambda total, k: total - F.col(f"root_{i}{k}") * F.col(f"root_{j}{k}"), range(j), value)
-            found = found.withColumn(f"root_{i}{j}", F.sqrt(value) if i == j else value / F.col(f"root_{j}{j}"))
-    return found.drop(*(f"cov_{i}{j}" for i in size for j in range(i + 1)))
+def pairs() -> list[tuple[int, int]]:
+    """Places in the lower half of a covariance matrix, row by row."""
+    return [(i, j) for i in range(len(STATISTICS)) for j in range(i + 1)]
 
 
-def with_distance(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Add ``far``, the squared distance of each row from the robust centre of its group.
+def moments(rows: DataFrame) -> DataFrame:
+    """Mean and covariance for each group."""
+    means = [F.avg(x).alias(f"mean_{i}") for i, x in enumerate(STATISTICS)]
+    return rows.groupBy("group").agg(*means, *(F.covar_pop(STATISTICS[i], STATISTICS[j]).alias(f"cov_{i}{j}") for i, j in pairs()))
+
+
+def factored(found: DataFrame) -> DataFrame:
+    """Replace each covariance by its Cholesky factor, with the least spreads added."""
+    for i, j in pairs():
+        value = F.col(f"cov_{i}{j}") * CONSISTENCY
+        value = value + LEAST_SPREAD[STATISTICS[i]] ** 2 if i == j else value
+        value = reduce(lambda total, k: total - F.col(f"root_{i}{k}") * F.col(f"root_{j}{k}"), range(j), value)
+        found = found.withColumn(f"root_{i}{j}", F.sqrt(value) if i == j else value / F.col(f"root_{j}{j}"))
+    return found.drop(*(f"cov_{i}{j}" for i, j in pairs()))
+
+
+def central_moments(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Mean and covariance of the closest three quarters of each group.
 
     The first centre is the median of every statistic, with the least
     spreads as its scale.  Each step keeps the closest three quarters of a
@@ -119,16 +127,36 @@ def with_distance(spark: SparkSession, rows: DataFrame) -> DataFrame:
     sketches, so a group that holds most rows is spread over all tasks.
     """
     medians = [F.percentile_approx(x, 0.5).alias(f"mean_{i}") for i, x in enumerate(STATISTICS)]
-    found = rows.groupBy("group").agg(*medians)
-    for i, x in enumerate(STATISTICS):
-        for j in range(i + 1):
-            found = found.withColumn(f"root_{i}{j}", F.lit(LEAST_SPREAD[x] if i == j else 0.0))
+    scales = {f"root_{i}{j}": F.lit(LEAST_SPREAD[STATISTICS[i]] if i == j else 0.0) for i, j in pairs()}
+    centres = rows.groupBy("group").agg(*medians).withColumns(scales)
     for _ in range(STEPS):
-        measured = rows.join(found, "group").select("group", *STATISTICS, distance().alias("far"))
+        measured = rows.join(centres, "group").select("group", *STATISTICS, distance().alias("far"))
         limits = measured.groupBy("group").agg(F.percentile_approx("far", CENTRAL_SHARE).alias("limit"))
-        central = measured.join(limits, "group").where("far <= limit")
-        found = saved(spark, estimates(central, ["group"], CONSISTENCY), "estimates")
-    return rows.join(found, "group").withColumn("far", distance())
+        found = saved(spark, moments(measured.join(limits, "group").where("far <= limit")), "estimates")
+        centres = factored(found)
+    return found
+
+
+def drawn_to_language(sources: DataFrame, languages: DataFrame) -> DataFrame:
+    """The moments of each source (group, language, size) mixed with those of its language, by size.
+
+    The covariance is that of the mixture, so it covers the way between both centres.
+    """
+    own = F.col("size") / (F.col("size") + LANGUAGE_WEIGHT)
+    mixed = lambda name: own * F.col(f"s.{name}") + (1 - own) * F.col(f"l.{name}")
+    apart = lambda i: F.col(f"s.mean_{i}") - F.col(f"l.mean_{i}")
+    means = [mixed(f"mean_{i}").alias(f"mean_{i}") for i in range(len(STATISTICS))]
+    covariances = [(mixed(f"cov_{i}{j}") + own * (1 - own) * apart(i) * apart(j)).alias(f"cov_{i}{j}") for i, j in pairs()]
+    return sources.alias("s").join(languages.alias("l"), F.col("s.language") == F.col("l.group")).select("s.group", *means, *covariances)
+
+
+def with_distance(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Add ``far``, the squared distance of each row from the robust centre of its source (``origin``) in its ``language``."""
+    levels = rows.select(F.explode(F.array("origin", "language")).alias("group"), *STATISTICS)
+    found = central_moments(spark, levels)
+    sizes = rows.groupBy(F.col("origin").alias("group"), "language").agg(F.count("*").alias("size"))
+    centres = saved(spark, factored(drawn_to_language(found.join(sizes, "group"), found)), "centres")
+    return rows.join(centres, F.col("origin") == F.col("group")).withColumn("far", distance())
 
 
 def judge_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -138,13 +166,11 @@ def judge_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     don't take part in the estimates.  A null language or source is a group
     like any other.  ``far`` is null for documents that fail.
     """
-    text = documents.select("doc_id", row_name().alias("row"), F.to_json(F.struct("lang", "source")).alias("origin"), text_statistics(F.col("text")).alias("found"))
+    names = [F.to_json(F.array("lang", "source")).alias("origin"), F.to_json(F.array("lang")).alias("language")]
+    text = documents.select("doc_id", row_name().alias("row"), *names, text_statistics(F.col("text")).alias("found"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    rows = saved(spark, text.select("doc_id", "row", "origin", "found.*").withColumns({"base_failed": failed, **statistic_vector()}), "statistics")
-    passed = rows.where(~F.col("base_failed"))
-    large = passed.groupBy("origin").count().where(F.col("count") >= LEAST_GROUP).select("origin", F.col("origin").alias("group"))
-    grouped = passed.join(large, "origin", "left").fillna("", ["group"])
-    measured = with_distance(spark, grouped)
+    rows = saved(spark, text.select("doc_id", "row", "origin", "language", "found.*").withColumns({"base_failed": failed, **statistic_vector()}), "statistics")
+    measured = with_distance(spark, rows.where(~F.col("base_failed")))
     columns = ["doc_id", "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     judged = measured.select(*columns, "far", (F.col("far") <= FARTHEST).alias("kept"))
     return judged.unionByName(rows.where("base_failed").select(*columns, F.lit(None).cast("double").alias("far"), F.lit(False).alias("kept")))

@@ -39,6 +39,17 @@ def test_quality_rules(spark):
     assert quality.judge_documents(spark, documents.limit(0)).count() == 0
 
 
+def test_rare_languages_are_judged_by_themselves(spark):
+    draw = random.Random(7)
+    text = lambda least, most, count: " ".join("".join(draw.choice("abcdefgh") for _ in range(draw.randint(least, most))) for _ in range(count))
+    # Made-up languages: a common one of short words, and rare ones of long words, as in scripts without blanks.
+    rows = [(text(2, 9, draw.randint(60, 200)), "en", "web") for _ in range(150)]
+    rows += [(text(10, 40, draw.randint(60, 200)), "th", f"source {k % 3}") for k in range(30)] + [(text(30, 60, 80), None, None)]
+    junk = [(text(2, 9, 80).replace(" ", " ### "), "th", "source 1")]
+    documents = spark.createDataFrame([(k, *x) for k, x in enumerate(rows + junk)], "doc_id long, text string, lang string, source string")
+    assert [x.doc_id for x in quality.judge_documents(spark, documents).where("not kept").collect()] == [len(rows)]
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
