@@ -190,15 +190,24 @@ def central_pairs(prefixes: DataFrame, groups: DataFrame, turn: int) -> DataFram
     return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def remaining_pairs(prefixes: DataFrame, groups: DataFrame) -> DataFrame:
+def main_groups(known: DataFrame) -> DataFrame:
+    """For each n-gram whose sets lie in several groups, the group with the most of them; of equals, the smallest.
+
+    Groups are counted by their names in hexadecimal, as ``mode`` tells equal byte arrays apart.
+    """
+    main = F.unhex(F.mode(F.hex("home"), deterministic=True)).alias("main")
+    found = known.groupBy("key").agg(F.min("home").alias("low_home"), F.max("home").alias("high_home"), main)
+    return found.where("low_home <> high_home").select("key", "main")
+
+
+def remaining_pairs(spark: SparkSession, prefixes: DataFrame, groups: DataFrame) -> DataFrame:
     """All candidate pairs between different groups.
 
     N-grams whose sets all lie in one group are left out first.  For the
     others, sets of the largest group by name only meet sets outside it.
     """
     known = prefixes.join(groups, "set_id")
-    mixed_keys = known.groupBy("key").agg(F.min("home").alias("low_home"), F.max("home").alias("high_home"), F.mode("home").alias("main")).where("low_home <> high_home")
-    open_ = known.join(mixed_keys.select("key", "main"), "key")
+    open_ = known.join(saved(spark, main_groups(known), "main-groups"), "key")
     outside = open_.where("home <> main")
     met = outside.alias("a").join(open_.alias("b"), "key")
     once = (F.col("b.home") == F.col("b.main")) | (F.col("a.set_id") < F.col("b.set_id"))
@@ -230,7 +239,7 @@ def near_duplicate_groups(spark: SparkSession, documents: DataFrame) -> DataFram
     groups = saved(spark, found.select("set_id", F.col("set_id").alias("home")).distinct(), "groups")
     for turn in range(ROUNDS):
         groups = grouped(spark, groups, saved(spark, verified(central_pairs(found, groups, turn), whole), "links"))
-    groups = grouped(spark, groups, saved(spark, verified(remaining_pairs(found, groups), whole), "links"))
+    groups = grouped(spark, groups, saved(spark, verified(remaining_pairs(spark, found, groups), whole), "links"))
 
     # Members of one set meet as partial minima first, so a set with many copies fills no task.
     smallest = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))

@@ -61,6 +61,12 @@ def test_near_duplicates(spark, rows, documents):
     assert sorted((str(x.doc_id), x.n_shingles, str(x.component_id)) for x in found) == components(rows)
 
 
+def test_main_group_has_the_most_sets(spark):
+    rows = [(key, bytes([home])) for key in range(20) for home in (1, 2, 3, 3, 3, 4, 5)] + [(20, b"b"), (20, b"a"), (21, b"a"), (21, b"a")]
+    found = near_duplicates.main_groups(spark.createDataFrame(rows, "key long, home binary")).collect()
+    assert {x.key: bytes(x.main) for x in found} == {key: b"\x03" for key in range(20)} | {20: b"a"}
+
+
 def test_one_of_each_group_stays(spark, rows, documents):
     kept = near_duplicates.without_near_duplicates(spark, documents)
     assert kept.columns == documents.columns
