@@ -238,10 +238,12 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> Encoded:
         data, starts, ends, borders = self.pieces(texts)
-        entries = self.find(data, hashed(data, starts, ends), starts, ends)
-        lengths = self.first[entries + 1] - self.first[entries]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        return Encoded(ragged(self.ids, self.first[entries], lengths), np.concatenate([[0], before[borders]]))
+        ids, lengths = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
+        for entries in self.find(data, hashed(data, starts, ends), starts, ends):
+            lengths.append(self.first[entries + 1] - self.first[entries])
+            ids.append(ragged(self.ids, self.first[entries], lengths[-1]))
+        before = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+        return Encoded(np.concatenate(ids), np.concatenate([[0], before[borders]]))
 
     def whole_tokens(self) -> Memory:
         """The vocabulary strings that, encoded alone, prove to be one token."""
@@ -264,8 +266,8 @@ class Encoder:
         hashes = hashed(data, starts, ends)
         counts = np.ones(len(starts), dtype=np.int64)
         rest = np.flatnonzero(self.whole.find(hashes) < 0)
-        entries = self.find(data, hashes[rest], starts[rest], ends[rest])
-        counts[rest] = self.first[entries + 1] - self.first[entries]
+        found = self.find(data, hashes[rest], starts[rest], ends[rest])
+        counts[rest] = np.concatenate([np.zeros(0, dtype=np.int64), *(self.first[x + 1] - self.first[x] for x in found)])
         before = np.concatenate([[0], np.cumsum(counts)])
         return np.diff(before[borders], prepend=0)
 
@@ -282,7 +284,16 @@ class Encoder:
         before = before - np.concatenate([[0], np.cumsum(np.diff(before) > 0)])
         return pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(before.astype(np.int64)), pa.py_buffer(data))
 
-    def find(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def find(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[np.ndarray]:
+        """The remembered entries of the pieces, in consecutive slices that each fit the memory.
+
+        A slice's entries hold until the next slice is asked for.
+        """
+        for k in range(0, len(hashes), REMEMBERED):
+            part = slice(k, k + REMEMBERED)
+            yield self.find_slice(data, hashes[part], starts[part], ends[part])
+
+    def find_slice(self, data: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The remembered entry of each piece; new pieces are merged first."""
         entries = self.memory.find(hashes)
         missing = np.flatnonzero(entries < 0)
@@ -290,9 +301,7 @@ class Encoder:
             new, at = np.unique(hashes[missing], return_index=True)
             if self.entries and self.entries + len(new) > REMEMBERED:
                 self.forget()
-                return self.find(data, hashes, starts, ends)
-            if len(new) > 2 * REMEMBERED:
-                raise ValueError("too many different pieces in one group of texts")
+                return self.find_slice(data, hashes, starts, ends)
             at = missing[at]
             self.learn(new, *self.merge(data, starts[at], ends[at] - starts[at]))
             entries[missing] = self.memory.find(hashes[missing])

@@ -46,6 +46,19 @@ def test_encoder_starts_afresh_when_full(monkeypatch):
         assert own.encode([text]).ids.tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_one_text_with_more_pieces_than_are_remembered(name, monkeypatch):
+    monkeypatch.setattr("grantlake.llm.bpe.REMEMBERED", 256)
+    path = tokens.tokenizer_path(name)
+    library, own = Tokenizer.from_file(path), Encoder(open(path, encoding="utf-8").read())
+    draw = random.Random(3)
+    text = " ".join("".join(draw.choice("abcdefgh") for _ in range(9)) for _ in range(2000))
+    want = library.encode(text, add_special_tokens=False).ids
+    found = own.encode(["a", text, None, "b"])
+    assert found.ids[found.first[1] : found.first[2]].tolist() == want
+    assert own.count(["a", text, None, "b"]).tolist() == [1, len(want), 0, 1]
+
+
 def test_words_and_ngrams():
     texts = pa.array(["a b  c\td é", "", None, "x y\nz", "abcdefghijkl a b"])
     (words,) = split_words(texts, WHITE_SPACE)
