@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm.tables import let, saved
+from grantlake.llm.tables import let, row_name, saved
 from grantlake.llm.tokens import DOCUMENTS
 from grantlake.sources.tables import read_table
 
@@ -100,7 +100,7 @@ def text_words(documents: DataFrame) -> DataFrame:
 
 def document_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
     """Which documents have which of the given terms.  Words are matched before any row is shuffled, if the terms are few."""
-    words = documents.select("doc_id", F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term"))
+    words = documents.select(row_name().alias("_row"), F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term"))
     return words.join(terms.select("term").distinct(), "term")
 
 
@@ -141,12 +141,12 @@ def find_personal_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
     Places count characters from 0, ends excluded.  Null and empty texts
     have no spans.  Columns of these names are replaced.
     """
-    terms = document_terms(documents, revealing_terms(spark, documents)).where("doc_id is not null")
-    listed = terms.groupBy(F.col("doc_id").alias("_doc_id")).agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms"))
+    terms = document_terms(documents, revealing_terms(spark, documents))
+    listed = saved(spark, terms.groupBy("_row").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms")), "document-terms")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("_terms"), F.lit(r")(?!\p{L})"))
-    joined = documents.join(listed, F.col("doc_id") == F.col("_doc_id"), "left").withColumn("base_spans", pattern_spans(F.col("text")))
+    joined = documents.join(listed, row_name() == F.col("_row"), "left").withColumn("base_spans", pattern_spans(F.col("text")))
     revealed = F.when(F.col("_terms").isNull(), F.array().cast(SPANS)).otherwise(placed(F.col("text"), pattern, "term", len(KINDS)))
-    return joined.withColumn("spans", F.sort_array(F.concat("base_spans", revealed))).drop("_doc_id", "_terms")
+    return joined.withColumn("spans", F.sort_array(F.concat("base_spans", revealed))).drop("_row", "_terms")
 
 
 def kind_mark(span: Column) -> Column:

@@ -100,6 +100,9 @@ def test_names_of_rare_entities_are_masked(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {x.term for x in privacy.revealing_terms(spark, documents).collect()}
     assert found == {"quillon", "王伟", "vandermoor"}
+    without_id = documents.withColumn("doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id")))
+    spans = privacy.find_personal_data(spark, without_id).where("doc_id is null").select("spans").collect()
+    assert [[x.kind for x in row.spans] for row in spans] == [["term", "email"]]
 
 
 def test_toxicity_on_held_out_texts():
