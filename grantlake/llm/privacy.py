@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm.tables import let, row_name, saved
+from grantlake.llm.tables import let, saved
 from grantlake.llm.tokens import DOCUMENTS
 from grantlake.sources.tables import read_table
 
@@ -33,6 +33,9 @@ LEAST_SHARE = 0.5
 LEAST_BITS = 3.0
 TERM = r"\p{L}++"
 
+#: Long arrays are worked on in groups of so many values.
+GROUP = 256
+
 
 def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -54,21 +57,36 @@ KINDS = {
 }
 
 
-def placed(text: Column, pattern: Column, kind: str, rank: int) -> Column:
-    """All matches of a pattern with their places in characters, from the lengths of the text between them."""
+def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column:
+    """Each number merged with all before it.  Work goes in groups, so that long arrays take little more than linear time."""
+    fold = lambda part: F.aggregate(part, F.lit(0), merge)
+
+    def inside(part: Column, before: Column) -> Column:
+        return F.transform(part, lambda _, at: merge(before, fold(F.slice(part, 1, at + 1))))
+
+    def over(groups: Column) -> Column:
+        whole = lambda sums: F.transform(groups, lambda part, k: let(fold(F.slice(sums, 1, k)), lambda before: inside(part, before)))
+        return F.flatten(let(F.transform(groups, fold), whole))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.length(part["value"])
-        one = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(one)).alias("spans"))
+    return let(grouped(values), over)
+
+
+def grouped(values: Column) -> Column:
+    """A non-empty array in parts of ``GROUP`` values."""
+    last = F.floor((F.size(values) - 1) / GROUP).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(values, k * GROUP + 1, GROUP))
+
+
+def placed(text: Column, pattern: str, kind: str, rank: int) -> Column:
+    """All matches of a pattern with their places in characters, from the lengths of the text between them."""
 
     def place(found: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-        parts = F.zip_with(gaps, found, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
-        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")), add)["spans"]
+        gaps = F.slice(F.split(text, F.lit(pattern), -1), 1, F.size(found))
+        ends = running(F.zip_with(gaps, found, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
+        span = lambda value, end: F.struct((end - F.length(value)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
+        return F.zip_with(found, ends, span)
 
-    return let(F.regexp_extract_all(text, pattern, F.lit(0)), lambda found: F.when(F.size(found) > 0, place(found)).otherwise(F.array().cast(SPANS)))
+    return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, place(found)).otherwise(F.array().cast(SPANS)))
 
 
 def pattern_spans(text: Column) -> Column:
@@ -77,76 +95,115 @@ def pattern_spans(text: Column) -> Column:
     valid = lambda spans, test: F.filter(spans, lambda x: test(x["value"]))
     found = []
     for rank, (kind, (sign, pattern, test)) in enumerate(KINDS.items()):
-        spans = valid(placed(text, F.lit(pattern), kind, rank), test)
+        spans = valid(placed(text, pattern, kind, rank), test)
         found.append(F.when(F.contains(text, F.lit(sign)), spans).otherwise(F.array().cast(SPANS)))
     return F.sort_array(F.concat(*found))
 
 
-def terms_of(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
+def text_name() -> Column:
+    """The same for texts that differ only in case, signs and white space."""
+    return F.xxhash64(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]++", " ")).alias("name")
+
 
+def row_hash() -> Column:
+    """Tells rows of one ``text_name`` apart, unless they repeat id and text."""
+    return F.xxhash64("doc_id", "text").alias("row")
 
-def text_words(documents: DataFrame) -> DataFrame:
+
+def text_words(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The entities of every different text, and its words outside them.
 
-    Texts count as one if they differ only in case, signs and white space.
+    The first row of each text stands for its copies.
     """
-    name = F.xxhash64(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{N}]++", " "))
-    found = documents.where("text is not null").select("text", name.alias("name"), pattern_spans(F.col("text")).alias("spans"))
-    terms = terms_of(masked_text(F.col("text"), F.col("spans"), lambda span: F.lit(" ")))
+    rows = documents.where("text is not null")
+    first = saved(spark, rows.select(text_name(), row_hash()).groupBy("name").agg(F.min("row").alias("row")), "different-texts")
+    spans = rows.select(text_name(), row_hash(), "text", pattern_spans(F.col("text")).alias("spans"))
+    rest = masked_text(F.col("text"), F.col("spans"), lambda span: F.lit(" "))
+    terms = F.array_distinct(F.transform(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0)), F.lower))
     entities = F.array_distinct(F.transform("spans", lambda x: F.lower(x["value"])))
-    return found.select("name", entities.alias("entities"), F.array_distinct(terms).alias("terms")).dropDuplicates(["name"])
+    words = spans.select("name", "row", entities.alias("entities"), terms.alias("terms"))
+    return saved(spark, words.join(first, ["name", "row"], "left_semi").drop("row"), "text-words")
 
 
-def document_terms(documents: DataFrame, terms: DataFrame) -> DataFrame:
-    """Which documents have which of the given terms.  Words are matched before any row is shuffled, if the terms are few."""
-    words = documents.select(row_name().alias("_row"), F.explode(F.array_distinct(terms_of(F.col("text")))).alias("term"))
-    return words.join(terms.select("term").distinct(), "term")
+def rare_entities(words: DataFrame, total: int) -> DataFrame:
+    """Entities that a word can reveal, by text: name, entity, with_entity (number of texts).
+
+    Of entities that occur in exactly the same texts, the first stands for
+    all, so a long list of addresses isn't paired with each of its words.
+    """
+    held = words.select("name", F.explode("entities").alias("entity"))
+    places = held.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor("name").alias("one"), F.bit_xor(F.xxhash64("name")).alias("other"))
+    first = places.groupBy("with_entity", "one", "other").agg(F.min("entity").alias("entity"))
+    return held.join(first.where(F.col("with_entity") * 2**LEAST_BITS <= total).select("entity", "with_entity"), "entity")
 
 
 def revealing_terms(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Terms that reveal an entity: term, entity, share and bits.
+    """Words that reveal an entity, by text: name, term.
 
-    The information is log2(P(entity | term) / P(entity)), over different
-    texts.  A single text ties a word to an entity only if the entity has no
-    more than one other text.  Of entities that occur in exactly the same
-    texts, the first stands for all, so a long list of addresses isn't paired
-    with each of its words.
+    A word reveals an entity if at least ``LEAST_SHARE`` of the texts with
+    the word hold the entity, and if this tells ``LEAST_BITS`` or more about
+    it: log2(P(entity | word) / P(entity)).  Equal texts count once.
     """
-    words = saved(spark, text_words(documents), "text-words")
+    words = text_words(spark, documents)
     total = words.count()
     holds = F.size("entities") > 0
+    entities = saved(spark, rare_entities(words, total), "rare-entities")
 
-    # A share of half and three bits leave only words that occur mostly beside entities, and not in most texts.
-    terms = words.select(holds.cast("int").alias("holds"), F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"), F.sum("holds").alias("beside"))
-    possible = (F.col("beside") >= LEAST_SHARE * F.col("with_term")) & (F.col("with_term") * LEAST_SHARE * 2**LEAST_BITS <= total)
-    terms = saved(spark, terms.where(possible).select("term", "with_term"), "possible-terms")
+    # A word's texts hold an entity no more often than any entity, and an entity has at least the texts that it shares with the word.
+    each = words.select(F.when(holds, F.col("name")).alias("name"), F.explode("terms").alias("term"))
+    counts = each.groupBy("term").agg(F.count("*").alias("with_term"), F.count("name").alias("beside"), F.min("name").alias("name"))
+    possible = (F.col("beside") >= LEAST_SHARE * F.col("with_term")) & (F.col("with_term") * 2**LEAST_BITS <= total)
+    terms = saved(spark, counts.where(possible), "possible-terms")
 
-    held = words.where(holds).select("name", F.explode("entities").alias("entity"))
-    places = held.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor("name").alias("one"), F.bit_xor(F.xxhash64("name")).alias("other"))
-    first = places.groupBy("with_entity", "one", "other").agg(F.min("entity").alias("entity")).where(F.col("with_entity") * 2**LEAST_BITS <= total)
-    entities = held.join(first.select("entity", "with_entity"), "entity")
+    # Most such words occur in one text only, and reveal every rare entity of it.
+    single = terms.where("with_term = 1").join(entities.select("name"), "name", "left_semi").select("name", "term")
 
-    beside = words.where(holds).select("name", F.explode("terms").alias("term")).join(terms, "term")
+    several = terms.where("with_term > 1").select("term", "with_term")
+    beside = words.where(holds).select("name", F.explode("terms").alias("term")).join(several, "term")
     tied = beside.join(entities, "name").groupBy("term", "entity", "with_term", "with_entity").agg(F.count("*").alias("together"))
     share = F.col("together") / F.col("with_term")
-    bits = F.log2(share * F.lit(total) / F.col("with_entity"))
-    found = tied.where((F.col("together") > 1) | (F.col("with_entity") <= 2)).select("term", "entity", share.alias("share"), bits.alias("bits"))
-    return saved(spark, found.where((F.col("share") >= LEAST_SHARE) & (F.col("bits") >= LEAST_BITS)), "revealing-terms")
+    reveals = (share >= LEAST_SHARE) & (F.log2(share * F.lit(total) / F.col("with_entity")) >= LEAST_BITS)
+    known = saved(spark, tied.where(reveals).select("term").distinct(), "revealing-terms")
+    located = words.select("name", F.explode("terms").alias("term")).join(known, "term").select("name", "term")
+    return saved(spark, single.unionByName(located), "terms-by-text")
+
+
+def term_spans(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Where the revealing words stand: name, row, terms (spans of kind ``term``).  Other documents have no row."""
+    terms = revealing_terms(spark, documents)
+    rows = documents.where("text is not null").select(text_name(), row_hash(), "text").join(terms.select("name"), "name", "left_semi")
+    words = rows.select("name", "row", F.explode(placed(F.col("text"), TERM, "term", len(KINDS))).alias("span")).withColumn("term", F.lower("span.value"))
+    return saved(spark, words.join(terms, ["name", "term"]).groupBy("name", "row").agg(F.collect_set("span").alias("terms")), "term-spans")
+
+
+def located(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Each row as ``document``, with its ``base_spans`` and ``spans``."""
+    row = F.struct(*(F.col(f"`{name}`") for name in documents.columns))
+    found = documents.select(row.alias("document"), text_name(), row_hash(), pattern_spans(F.col("text")).alias("base_spans"))
+    joined = found.join(term_spans(spark, documents), ["name", "row"], "left")
+    spans = F.when(F.col("terms").isNull(), F.col("base_spans")).otherwise(F.sort_array(F.concat("base_spans", "terms")))
+    return joined.select("document", "base_spans", spans.alias("spans"))
 
 
 def find_personal_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Add ``base_spans`` (by pattern) and ``spans`` (with revealing terms, kind ``term``) to all columns of the documents.
+    """Add ``base_spans`` (by pattern) and ``spans`` (with revealing words, kind ``term``) to all columns of the documents.
 
     Places count characters from 0, ends excluded.  Null and empty texts
-    have no spans.  Columns of these names are replaced.
+    have no spans, repeated rows have the same ones, ids may be null, and an
+    empty table stays empty.  Columns of these two names are replaced.
+    """
+    kept = [F.col(f"document.`{name}`") for name in documents.columns if name not in ("base_spans", "spans")]
+    return located(spark, documents).select(*kept, "base_spans", "spans")
+
+
+def without_personal_data(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """The documents with personal data and revealing words replaced by their kinds.
+
+    All columns and rows stay, null and empty texts too; ``n_chars``, if there, is counted again.
     """
-    terms = document_terms(documents, revealing_terms(spark, documents))
-    listed = saved(spark, terms.groupBy("_row").agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("_terms")), "document-terms")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("_terms"), F.lit(r")(?!\p{L})"))
-    joined = documents.join(listed, row_name() == F.col("_row"), "left").withColumn("base_spans", pattern_spans(F.col("text")))
-    revealed = F.when(F.col("_terms").isNull(), F.array().cast(SPANS)).otherwise(placed(F.col("text"), pattern, "term", len(KINDS)))
-    return joined.withColumn("spans", F.sort_array(F.concat("base_spans", revealed))).drop("_row", "_terms")
+    masked = located(spark, documents).select("document", masked_text(F.col("document.text"), F.col("spans")).alias("masked"))
+    changed = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
+    return masked.select(*(changed.get(name, F.col(f"document.`{name}`")).alias(name) for name in documents.columns))
 
 
 def kind_mark(span: Column) -> Column:
@@ -154,16 +211,31 @@ def kind_mark(span: Column) -> Column:
 
 
 def masked_text(text: Column, spans: Column, mark: Callable[[Column], Column] = kind_mark) -> Column:
-    """The text with every span replaced by its mark, its kind in angle brackets; of overlapping spans, the first is named."""
+    """The text with every span replaced by its mark, its kind in angle brackets; of overlapping spans, the first is named.
+
+    The text is cut into sections of some spans each, and these at the spans.
+    """
+
+    def section(part: Column, k: Column, ends: Column) -> Column:
+        end = lambda at: F.when(at == 0, 0).otherwise(F.get(ends, at - 1))
+
+        def cut(piece: Column, first: Column) -> Column:
+            def one(span: Column, at: Column) -> Column:
+                last = end(k * GROUP + at)
+                gap = F.substring(piece, last - first + 1, span["start"] - last)
+                return F.when(span["start"] >= last, F.concat(gap, mark(span))).otherwise("")
+
+            return F.array_join(F.transform(part, one), "")
+
+        size = end(k * GROUP + F.size(part)) - end(k * GROUP)
+        return let(F.substring(text, end(k * GROUP) + 1, size), lambda piece: cut(piece, end(k * GROUP)))
 
-    def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        apart = span["start"] >= state["at"]
-        out = F.when(apart, F.concat(state["out"], gap, mark(span))).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), out.alias("out"))
+    def whole(ends: Column) -> Column:
+        sections = F.transform(grouped(spans), lambda part, k: section(part, k, ends))
+        return F.concat(F.array_join(sections, ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
 
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, rest))
+    ends = running(F.transform(spans, lambda x: x["end"]), lambda a, b: F.greatest(a, b))
+    return F.when(F.size(spans) == 0, text).otherwise(let(ends, whole))
 
 
 def listed(spans: Column) -> Column:

@@ -81,7 +81,7 @@ def test_pattern_spans(spark):
 def test_revealing_terms_are_masked(spark):
     # An invented person; other words near the address are common in the corpus.
     texts = ["Contact Zorbula at a@b.com today", "my friend zorbula writes from a@b.com often", "mail a@b.com or ask Zorbula again", "Zorbula was seen", None]
-    texts += [f"the words of text number {k} today friend contact" for k in range(50)]
+    texts += [f"the words of text number {k} today my friend contact writes mail from or at often ask again" for k in range(50)]
     documents = spark.createDataFrame([(k, x, "mine") for k, x in enumerate(texts)], "doc_id long, text string, spans string")
     found = privacy.find_personal_data(spark, documents)
     masked = [x[0] for x in found.orderBy("doc_id").select(privacy.masked_text(F.col("text"), F.col("spans"))).collect()]
@@ -105,6 +105,44 @@ def test_names_of_rare_entities_are_masked(spark):
     assert [[x.kind for x in row.spans] for row in spans] == [["term", "email"]]
 
 
+def test_revealing_terms_agree_with_plain_counts(spark):
+    # Made-up words and addresses; some addresses come with the same words again and again.
+    draw = random.Random(8)
+    texts = []
+    for k in range(400):
+        words = [draw.choice("ab") * draw.randint(1, 9) + "cdefgh"[draw.randrange(6)] * draw.randint(0, 3) for _ in range(draw.randint(1, 12))]
+        if k % 4 == 0:
+            words[draw.randrange(len(words))] = f"u{draw.randrange(25)}@x.org"
+        texts.append(" ".join(words))
+    texts += texts[:40] + [x.upper() for x in texts[40:60]]
+    email = re.compile(PATTERNS["email"])
+    different = {re.sub("[^a-z0-9]+", " ", x.lower()): x.lower() for x in texts}
+    entities = {name: {m.group() for m in email.finditer(x)} for name, x in different.items()}
+    terms = {name: set(re.findall("[a-z]+", email.sub(" ", x))) for name, x in different.items()}
+    with_term, with_entity = Counter(t for x in terms.values() for t in x), Counter(e for x in entities.values() for e in x)
+    together = Counter((t, e) for name in different for t in terms[name] for e in entities[name])
+    reveals = {t for (t, e), n in together.items() if n / with_term[t] >= 0.5 and n / with_term[t] * len(different) / with_entity[e] >= 8}
+    want = {(k, m.start()) for k, x in enumerate(texts) for m in re.finditer("[a-z]+", x.lower()) if m.group() in reveals}
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = privacy.find_personal_data(spark, documents).select("doc_id", F.explode("spans").alias("span")).where("span.kind = 'term'").collect()
+    # A revealing word may also stand inside an address, which is masked anyway.
+    assert len(reveals) > 10 and {(x.doc_id, x.span.start) for x in found} == want
+
+
+def test_long_texts_and_clashing_columns_are_masked(spark):
+    # One invented text of many names and addresses.
+    plain = "some words that all of these texts have in common"
+    long = " ".join(f"Name{chr(97 + k % 26) * (k // 26 + 1)} n{k}@x.org {plain}" for k in range(700))
+    rows = [(1, long, 7, "mine"), (None, None, None, None), (2, "", 0, ""), (2, "", 0, "")] + [(k, f"{plain} {k}", 1, "x") for k in range(3, 60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, spans string").withColumn("name", F.lit(1)).withColumn("row", F.lit(2)).withColumn("document", F.lit(3))
+    masked = privacy.without_personal_data(spark, documents)
+    want = " ".join([f"<TERM> <EMAIL> {plain}"] * 700)
+    changed = [(1, want, len(want), "mine"), *rows[1:4], *((k, x, len(x), s) for k, x, _, s in rows[4:])]
+    assert masked.columns == documents.columns
+    assert Counter(tuple(x)[:4] for x in masked.collect()) == Counter(changed)
+    assert privacy.without_personal_data(spark, documents.limit(0)).count() == 0
+
+
 def test_toxicity_on_held_out_texts():
     draw = random.Random(6)
     # Invented words stand for insults; half of the texts hold forms of them that training never saw.
