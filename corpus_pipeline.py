@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grantlake.llm.contamination import BENCHMARK, benchmark_overlap
 from grantlake.llm.near_duplicates import without_near_duplicates
-from grantlake.llm.privacy import find_personal_data, masked_text
+from grantlake.llm.privacy import without_personal_data
 from grantlake.llm.quality import good_documents
 from grantlake.llm.tables import saved
 from grantlake.llm.tokens import DOCUMENTS, decode, encode, tokenizer_path
@@ -36,11 +36,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, and words that reveal whose it was, by their kinds."""
-    found = find_personal_data(spark, docs)
-    masked = found.withColumn("text", masked_text(F.col("text"), F.col("spans")))
-    if "n_chars" in docs.columns:
-        masked = masked.withColumn("n_chars", F.length("text").cast("long"))
-    return masked.select(docs.columns)
+    return without_personal_data(spark, docs)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
