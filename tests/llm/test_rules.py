@@ -162,6 +162,54 @@ def test_toxicity_on_held_out_texts():
     assert (toxicity.scores(one_class, pa.array(["a", ""])) < 0.5).all()
 
 
+def test_slopes_agree_with_small_steps():
+    draw = np.random.default_rng(2)
+    model = toxicity.train(pa.array([]), np.array([], dtype=np.int64))
+    texts, toxic, chosen = pa.array(["one two three four", "five", "six one five two", ""]), np.array([1, 0, 0, 1]), np.array([True, True, True, False])
+    words = next(toxicity.split_words(texts, toxicity.NOT_ALPHANUMERIC))
+    rows = toxicity.feature_rows(words)
+    model.vectors = draw.normal(0, 0.3, model.vectors.shape)
+    model.vectors[0] = 0
+    model.filters = [draw.normal(0, 0.5, x.shape) for x in model.filters]
+    model.bias, model.weights = draw.normal(1, 0.3, model.bias.shape), draw.normal(0, 0.3, model.weights.shape)
+
+    def vectors():
+        found = np.zeros((len(words.hashes) + 3 * len(texts), toxicity.DIMENSIONS))
+        found[toxicity.spaced(words)[0]] = model.vectors[rows].sum(axis=1)
+        return found
+
+    def loss():
+        best, _ = toxicity.strongest(model, vectors(), toxicity.spaced(words)[1])
+        score = toxicity.sigmoid(np.maximum(best + model.bias, 0) @ model.weights + 0.3)
+        return -(np.log(np.where(toxic == 1, score, 1 - score)) * chosen).sum() / 3 + 0.5e-4 * (model.weights**2).sum()
+
+    places, first = toxicity.spaced(words)
+    slopes, moved = toxicity.all_slopes(model, 0.3, vectors(), first, toxic, chosen)
+    touched, table = toxicity.table_slopes(rows, moved[places])
+    dense = np.zeros_like(model.vectors)
+    dense[touched] = table
+    for value, slope in zip([*model.filters, model.bias, model.weights, model.vectors], [*slopes[:-1], dense], strict=True):
+        for at in [np.unravel_index(k, value.shape) for k in np.flatnonzero(slope)[:12]]:
+            kept = value[at]
+            value[at] = kept + 1e-6
+            more = loss()
+            value[at] = kept - 1e-6
+            assert abs((more - loss()) / 2e-6 - slope[at]) < 1e-5
+            value[at] = kept
+
+
+def test_training_sample_passes_over_texts_that_do_not_fit(spark):
+    assert toxicity.fitting([50, 3, 9, 4, 1], 10) == [1, 3, 4]
+    rows = [(k, "x" * (500 if k < 3 else 5), "en", 0) for k in range(40)] + [(7, "again", None, 0), (None, "no id", None, 0), (41, None, "en", 0)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, draw int")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(40)] + [(4, 1), (5, None), (6, 9), (None, 1)], "doc_id long, toxic int")
+    found = toxicity.training_rows(documents, labels, characters=300)
+    assert len(found) == 37 and max(len(x.text) for x in found) == 5
+    assert len(toxicity.training_rows(documents, labels, rows=10)) == 10
+    model = toxicity.train_classifier(documents, labels.limit(0))
+    assert (toxicity.scores(model, pa.array(["a", "", None])) < 0.5).all()
+
+
 def test_url_rules(spark):
     pages = ["http://A.example.NET/en/x?q", "http://net/", "http://net", "ftp://xnet/", "https://example.com/de/1", "http://example.com/en/", None, "no scheme", "a://b.org/fr/#x", "http://net:80/", ""]
     found = urls.judge_urls(spark, spark.createDataFrame([(x, 1) for x in pages], "url string, rule int"), list(urls.BLOCKED), list(urls.ALLOWED)).collect()
