@@ -33,7 +33,10 @@ LEAST_SHARE = 0.5
 LEAST_BITS = 3.0
 TERM = r"\p{L}++"
 
-#: Long arrays are worked on in groups of so many values.
+#: So many of the most frequent words are sent to all tasks.
+COMMON_TERMS = 100_000
+
+#: Long arrays are worked on in groups of at most so many values.
 GROUP = 256
 
 
@@ -71,10 +74,15 @@ def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column
     return let(grouped(values), over)
 
 
+def group_size(values: Column) -> Column:
+    """Short arrays have short groups: the square root of their size."""
+    return F.least(F.lit(GROUP), F.ceil(F.sqrt(F.size(values))).cast("int"))
+
+
 def grouped(values: Column) -> Column:
-    """A non-empty array in parts of ``GROUP`` values."""
-    last = F.floor((F.size(values) - 1) / GROUP).cast("int")
-    return F.transform(F.sequence(F.lit(0), last), lambda k: F.slice(values, k * GROUP + 1, GROUP))
+    """A non-empty array in parts."""
+    parts = lambda size: F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / size).cast("int")), lambda k: F.slice(values, k * size + 1, size))
+    return let(group_size(values), parts)
 
 
 def placed(text: Column, pattern: str, kind: str, rank: int) -> Column:
@@ -110,78 +118,81 @@ def row_hash() -> Column:
     return F.xxhash64("doc_id", "text").alias("row")
 
 
-def text_words(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The entities of every different text, and its words outside them.
+def words_of(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower)
 
-    The first row of each text stands for its copies.
-    """
-    rows = documents.where("text is not null")
-    first = saved(spark, rows.select(text_name(), row_hash()).groupBy("name").agg(F.min("row").alias("row")), "different-texts")
-    spans = rows.select(text_name(), row_hash(), "text", pattern_spans(F.col("text")).alias("spans"))
-    rest = masked_text(F.col("text"), F.col("spans"), lambda span: F.lit(" "))
-    terms = F.array_distinct(F.transform(F.regexp_extract_all(rest, F.lit(TERM), F.lit(0)), F.lower))
+
+def texts_with_entities(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Different texts that hold entities: name, entities, and terms, which are their words outside the entities."""
+    found = documents.select(text_name(), "text", pattern_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
     entities = F.array_distinct(F.transform("spans", lambda x: F.lower(x["value"])))
-    words = spans.select("name", "row", entities.alias("entities"), terms.alias("terms"))
-    return saved(spark, words.join(first, ["name", "row"], "left_semi").drop("row"), "text-words")
+    terms = F.array_distinct(words_of(masked_text(F.col("text"), F.col("spans"), lambda span: F.lit(" "))))
+    return saved(spark, found.select("name", entities.alias("entities"), terms.alias("terms")).dropDuplicates(["name"]), "texts-with-entities")
 
 
-def rare_entities(words: DataFrame, total: int) -> DataFrame:
+def rare_entities(texts: DataFrame, total: int) -> DataFrame:
     """Entities that a word can reveal, by text: name, entity, with_entity (number of texts).
 
     Of entities that occur in exactly the same texts, the first stands for
     all, so a long list of addresses isn't paired with each of its words.
     """
-    held = words.select("name", F.explode("entities").alias("entity"))
+    held = texts.select("name", F.explode("entities").alias("entity"))
     places = held.groupBy("entity").agg(F.count("*").alias("with_entity"), F.bit_xor("name").alias("one"), F.bit_xor(F.xxhash64("name")).alias("other"))
     first = places.groupBy("with_entity", "one", "other").agg(F.min("entity").alias("entity"))
     return held.join(first.where(F.col("with_entity") * 2**LEAST_BITS <= total).select("entity", "with_entity"), "entity")
 
 
-def revealing_terms(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Words that reveal an entity, by text: name, term.
+def term_counts(spark: SparkSession, documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """How many texts hold each word: with_term, and beside an entity: beside.
+
+    Copies of a text with entities count once.  A word that stands without
+    any entity is known without it in every copy, so these all count.
+    """
+    others = documents.where("text is not null").where(F.size(pattern_spans(F.col("text"))) == 0)
+    words = others.select(F.explode(F.array_distinct(words_of(F.col("text")))).alias("term"), F.lit(None).cast("int").alias("one"))
+    words = words.unionByName(texts.select(F.explode("terms").alias("term"), F.lit(1).alias("one")))
+    return saved(spark, words.groupBy("term").agg(F.count("*").alias("with_term"), F.count("one").alias("beside")), "term-counts")
+
+
+def revealing_terms(texts: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """Words that reveal an entity: term.
 
     A word reveals an entity if at least ``LEAST_SHARE`` of the texts with
     the word hold the entity, and if this tells ``LEAST_BITS`` or more about
-    it: log2(P(entity | word) / P(entity)).  Equal texts count once.
+    it: log2(P(entity | word) / P(entity)).
     """
-    words = text_words(spark, documents)
-    total = words.count()
-    holds = F.size("entities") > 0
-    entities = saved(spark, rare_entities(words, total), "rare-entities")
-
-    # A word's texts hold an entity no more often than any entity, and an entity has at least the texts that it shares with the word.
-    each = words.select(F.when(holds, F.col("name")).alias("name"), F.explode("terms").alias("term"))
-    counts = each.groupBy("term").agg(F.count("*").alias("with_term"), F.count("name").alias("beside"), F.min("name").alias("name"))
+    # An entity has at least the texts that it shares with a word, so a word of many texts tells little.
     possible = (F.col("beside") >= LEAST_SHARE * F.col("with_term")) & (F.col("with_term") * 2**LEAST_BITS <= total)
-    terms = saved(spark, counts.where(possible), "possible-terms")
-
-    # Most such words occur in one text only, and reveal every rare entity of it.
-    single = terms.where("with_term = 1").join(entities.select("name"), "name", "left_semi").select("name", "term")
-
-    several = terms.where("with_term > 1").select("term", "with_term")
-    beside = words.where(holds).select("name", F.explode("terms").alias("term")).join(several, "term")
-    tied = beside.join(entities, "name").groupBy("term", "entity", "with_term", "with_entity").agg(F.count("*").alias("together"))
+    beside = texts.select("name", F.explode("terms").alias("term")).join(counts.where(possible), "term")
+    tied = beside.join(rare_entities(texts, total), "name").groupBy("term", "entity", "with_term", "with_entity").agg(F.count("*").alias("together"))
     share = F.col("together") / F.col("with_term")
     reveals = (share >= LEAST_SHARE) & (F.log2(share * F.lit(total) / F.col("with_entity")) >= LEAST_BITS)
-    known = saved(spark, tied.where(reveals).select("term").distinct(), "revealing-terms")
-    located = words.select("name", F.explode("terms").alias("term")).join(known, "term").select("name", "term")
-    return saved(spark, single.unionByName(located), "terms-by-text")
+    return tied.where(reveals).select("term").distinct()
+
 
+def term_places(spark: SparkSession, documents: DataFrame) -> DataFrame:
+    """Which words of which documents reveal an entity: name, row and places (0 for a text's first word)."""
+    documents = documents.where("text is not null")
+    texts = texts_with_entities(spark, documents)
+    counts = term_counts(spark, documents, texts)
+    total = texts.count() + documents.where(F.size(pattern_spans(F.col("text"))) == 0).count()
+    terms = saved(spark, revealing_terms(texts, counts, total), "revealing-terms")
 
-def term_spans(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """Where the revealing words stand: name, row, terms (spans of kind ``term``).  Other documents have no row."""
-    terms = revealing_terms(spark, documents)
-    rows = documents.where("text is not null").select(text_name(), row_hash(), "text").join(terms.select("name"), "name", "left_semi")
-    words = rows.select("name", "row", F.explode(placed(F.col("text"), TERM, "term", len(KINDS))).alias("span")).withColumn("term", F.lower("span.value"))
-    return saved(spark, words.join(terms, ["name", "term"]).groupBy("name", "row").agg(F.collect_set("span").alias("terms")), "term-spans")
+    # Most words of a text are common ones.  Leaving these out where they stand spares moving them.
+    common = counts.orderBy(F.desc("with_term"), "term").limit(COMMON_TERMS).select("term").join(terms, "term", "left_anti")
+    words = documents.select(text_name(), row_hash(), F.posexplode(words_of(F.col("text"))).alias("place", "term"))
+    found = words.join(F.broadcast(common), "term", "left_anti").join(terms, "term")
+    return saved(spark, found.groupBy("name", "row").agg(F.collect_set("place").alias("places")), "term-places")
 
 
 def located(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Each row as ``document``, with its ``base_spans`` and ``spans``."""
     row = F.struct(*(F.col(f"`{name}`") for name in documents.columns))
-    found = documents.select(row.alias("document"), text_name(), row_hash(), pattern_spans(F.col("text")).alias("base_spans"))
-    joined = found.join(term_spans(spark, documents), ["name", "row"], "left")
-    spans = F.when(F.col("terms").isNull(), F.col("base_spans")).otherwise(F.sort_array(F.concat("base_spans", "terms")))
+    found = documents.select(row.alias("document"), text_name(), row_hash())
+    joined = found.join(term_places(spark, documents), ["name", "row"], "left").withColumn("base_spans", pattern_spans(F.col("document.text")))
+    words = placed(F.col("document.text"), TERM, "term", len(KINDS))
+    terms = let(words, lambda every: F.transform("places", lambda at: F.get(every, at)))
+    spans = F.when(F.col("places").isNull(), F.col("base_spans")).otherwise(F.sort_array(F.concat("base_spans", terms)))
     return joined.select("document", "base_spans", spans.alias("spans"))
 
 
@@ -216,22 +227,22 @@ def masked_text(text: Column, spans: Column, mark: Callable[[Column], Column] =
     The text is cut into sections of some spans each, and these at the spans.
     """
 
-    def section(part: Column, k: Column, ends: Column) -> Column:
+    def section(part: Column, begin: Column, ends: Column) -> Column:
         end = lambda at: F.when(at == 0, 0).otherwise(F.get(ends, at - 1))
 
         def cut(piece: Column, first: Column) -> Column:
             def one(span: Column, at: Column) -> Column:
-                last = end(k * GROUP + at)
+                last = end(begin + at)
                 gap = F.substring(piece, last - first + 1, span["start"] - last)
                 return F.when(span["start"] >= last, F.concat(gap, mark(span))).otherwise("")
 
             return F.array_join(F.transform(part, one), "")
 
-        size = end(k * GROUP + F.size(part)) - end(k * GROUP)
-        return let(F.substring(text, end(k * GROUP) + 1, size), lambda piece: cut(piece, end(k * GROUP)))
+        size = end(begin + F.size(part)) - end(begin)
+        return let(F.substring(text, end(begin) + 1, size), lambda piece: cut(piece, end(begin)))
 
     def whole(ends: Column) -> Column:
-        sections = F.transform(grouped(spans), lambda part, k: section(part, k, ends))
+        sections = F.transform(grouped(spans), lambda part, k: section(part, k * group_size(spans), ends))
         return F.concat(F.array_join(sections, ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
 
     ends = running(F.transform(spans, lambda x: x["end"]), lambda a, b: F.greatest(a, b))

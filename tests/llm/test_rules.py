@@ -88,7 +88,7 @@ def test_revealing_terms_are_masked(spark):
     assert masked[:5] == ["Contact <TERM> at <EMAIL> today", "my friend <TERM> writes from <EMAIL> often", "mail <EMAIL> or ask <TERM> again", "<TERM> was seen", None]
     assert masked[5:] == texts[5:]
     copies = spark.createDataFrame([(k, texts[0]) for k in range(20)], "doc_id long, text string")
-    assert privacy.revealing_terms(spark, copies).count() == 0
+    assert privacy.term_places(spark, copies).count() == 0
 
 
 def test_names_of_rare_entities_are_masked(spark):
@@ -98,8 +98,8 @@ def test_names_of_rare_entities_are_masked(spark):
     texts += [f"{common} {animal} Regards Vandermoor y@b.com of the words" for animal in ("other", "today", "more", "some")]
     texts += [f"{common} regards {'more ' * k}" for k in range(60)]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {x.term for x in privacy.revealing_terms(spark, documents).collect()}
-    assert found == {"quillon", "王伟", "vandermoor"}
+    found = privacy.find_personal_data(spark, documents).select(F.explode("spans").alias("span")).where("span.kind = 'term'").collect()
+    assert {x.span.value for x in found} == {"Quillon", "王伟", "Vandermoor"}
     without_id = documents.withColumn("doc_id", F.when(F.col("doc_id") > 0, F.col("doc_id")))
     spans = privacy.find_personal_data(spark, without_id).where("doc_id is null").select("spans").collect()
     assert [[x.kind for x in row.spans] for row in spans] == [["term", "email"]]
@@ -116,7 +116,8 @@ def test_revealing_terms_agree_with_plain_counts(spark):
         texts.append(" ".join(words))
     texts += texts[:40] + [x.upper() for x in texts[40:60]]
     email = re.compile(PATTERNS["email"])
-    different = {re.sub("[^a-z0-9]+", " ", x.lower()): x.lower() for x in texts}
+    # Copies count once if they hold an address.
+    different = {re.sub("[^a-z0-9]+", " ", x.lower()) + ("" if "@" in x else str(k)): x.lower() for k, x in enumerate(texts)}
     entities = {name: {m.group() for m in email.finditer(x)} for name, x in different.items()}
     terms = {name: set(re.findall("[a-z]+", email.sub(" ", x))) for name, x in different.items()}
     with_term, with_entity = Counter(t for x in terms.values() for t in x), Counter(e for x in entities.values() for e in x)
@@ -126,7 +127,7 @@ def test_revealing_terms_agree_with_plain_counts(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = privacy.find_personal_data(spark, documents).select("doc_id", F.explode("spans").alias("span")).where("span.kind = 'term'").collect()
     # A revealing word may also stand inside an address, which is masked anyway.
-    assert len(reveals) > 10 and {(x.doc_id, x.span.start) for x in found} == want
+    assert len(reveals) > 5 and {(x.doc_id, x.span.start) for x in found} == want
 
 
 def test_long_texts_and_clashing_columns_are_masked(spark):
