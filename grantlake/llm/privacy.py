@@ -71,7 +71,7 @@ def running(values: Column, merge: Callable[[Column, Column], Column]) -> Column
         whole = lambda sums: F.transform(groups, lambda part, k: let(fold(F.slice(sums, 1, k)), lambda before: inside(part, before)))
         return F.flatten(let(F.transform(groups, fold), whole))
 
-    return let(grouped(values), over)
+    return let(values, lambda known: let(grouped(known), over))
 
 
 def group_size(values: Column) -> Column:
@@ -85,14 +85,23 @@ def grouped(values: Column) -> Column:
     return let(group_size(values), parts)
 
 
-def placed(text: Column, pattern: str, kind: str, rank: int) -> Column:
-    """All matches of a pattern with their places in characters, from the lengths of the text between them."""
+def placed(text: Column, pattern: str, kind: str, rank: int, chosen: Column | None = None) -> Column:
+    """Matches of a pattern with their places in characters, from the lengths of the text between them.
+
+    ``chosen`` holds, in order, which matches are wanted (0 for the first); otherwise all are.
+    """
+    plus = lambda a, b: a + b
+    span = lambda value, end: F.struct((end - F.length(value)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
+
+    def choose(found: Column, sizes: Column) -> Column:
+        after = lambda k: F.when(k == 0, 0).otherwise(F.get(chosen, k - 1) + 1)
+        steps = F.transform(chosen, lambda at, k: F.aggregate(F.slice(sizes, after(k) + 1, at + 1 - after(k)), F.lit(0), plus))
+        return F.zip_with(F.transform(chosen, lambda at: F.get(found, at)), running(steps, plus), span)
 
     def place(found: Column) -> Column:
         gaps = F.slice(F.split(text, F.lit(pattern), -1), 1, F.size(found))
-        ends = running(F.zip_with(gaps, found, lambda gap, value: F.length(gap) + F.length(value)), lambda a, b: a + b)
-        span = lambda value, end: F.struct((end - F.length(value)).alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), value.alias("value"))
-        return F.zip_with(found, ends, span)
+        sizes = F.zip_with(gaps, found, lambda gap, value: F.length(gap) + F.length(value))
+        return F.zip_with(found, running(sizes, plus), span) if chosen is None else let(sizes, lambda known: choose(found, known))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, place(found)).otherwise(F.array().cast(SPANS)))
 
@@ -180,9 +189,10 @@ def term_places(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     # Most words of a text are common ones.  Leaving these out where they stand spares moving them.
     common = counts.orderBy(F.desc("with_term"), "term").limit(COMMON_TERMS).select("term").join(terms, "term", "left_anti")
-    words = documents.select(text_name(), row_hash(), F.posexplode(words_of(F.col("text"))).alias("place", "term"))
+    named = documents.select(text_name(), row_hash(), words_of(F.col("text")).alias("words"))
+    words = named.select("name", "row", F.posexplode("words").alias("place", "term"))
     found = words.join(F.broadcast(common), "term", "left_anti").join(terms, "term")
-    return saved(spark, found.groupBy("name", "row").agg(F.collect_set("place").alias("places")), "term-places")
+    return saved(spark, found.groupBy("name", "row").agg(F.sort_array(F.collect_set("place")).alias("places")), "term-places")
 
 
 def located(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -190,8 +200,7 @@ def located(spark: SparkSession, documents: DataFrame) -> DataFrame:
     row = F.struct(*(F.col(f"`{name}`") for name in documents.columns))
     found = documents.select(row.alias("document"), text_name(), row_hash())
     joined = found.join(term_places(spark, documents), ["name", "row"], "left").withColumn("base_spans", pattern_spans(F.col("document.text")))
-    words = placed(F.col("document.text"), TERM, "term", len(KINDS))
-    terms = let(words, lambda every: F.transform("places", lambda at: F.get(every, at)))
+    terms = placed(F.col("document.text"), TERM, "term", len(KINDS), F.col("places"))
     spans = F.when(F.col("places").isNull(), F.col("base_spans")).otherwise(F.sort_array(F.concat("base_spans", terms)))
     return joined.select("document", "base_spans", spans.alias("spans"))
 
