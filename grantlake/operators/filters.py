@@ -97,13 +97,15 @@ def search(
 ) -> DataFrame:
     """Rows of the view that match one search; blank texts and unset values don't constrain.
 
+    Labels are compared as they are, blanks included; an empty list doesn't constrain.
+
     ``texts`` may hold q, programme, pi, panel, institution and status.
     """
     given = {name: (texts.pop(name, None) or "").strip() or None for name in ("q", "programme", "pi", "panel", "institution", "status")}
     if texts:
         raise TypeError(f"unknown search fields: {sorted(texts)}")
     text = {name: F.lit(value).cast("string") for name, value in given.items()}
-    wanted = [x.strip() for x in labels or [] if x and x.strip()]
+    wanted = [x for x in labels or [] if x is not None]
     request = [
         F.lit(year_from).cast("bigint").alias("year_from"),
         F.lit(year_to).cast("bigint").alias("year_to"),

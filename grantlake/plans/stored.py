@@ -28,6 +28,7 @@ def stored_search(
     direction: str = "desc",
     year_from: int | None = 2014,
     erc_only: bool = True,
+    labels: list[str] | None = None,
     **constraints,
 ) -> DataFrame:
     """One page of a filtered, sorted search, with the number of matches and pages.
@@ -41,7 +42,8 @@ def stored_search(
         full_build(spark, base_dir, warehouse)
     rules = read_markers(read_ordered(spark, base_dir, INSTITUTION_MARKERS), "view")
     view = refresh_view(spark, Warehouse(warehouse), base_dir, rules)
-    hits = search(view, year_from=year_from, erc_only=erc_only, **constraints)
+    wanted = [x.strip() for x in labels or [] if x and x.strip()]
+    hits = search(view, year_from=year_from, erc_only=erc_only, labels=wanted, **constraints)
     ranked = numbered(hits.select(*LIST_COLUMNS, "total_cost"), sort, direction)
     first, last = page_bounds(page, page_size)
     total = ranked.count()

@@ -32,7 +32,7 @@ def _keep(row, spec: dict) -> bool:
         and all(row[k] == text[k] for k in ("institution", "status") if k in text)
         and (low is None or year is not None and year >= low)
         and (high is None or year is not None and year <= high)
-        and (not spec.get("labels") or row["programme_label"] in [x.strip() for x in spec["labels"]])
+        and (not spec.get("labels") or row["programme_label"] in spec["labels"])
         and (not spec.get("erc_only") or row["is_erc"] == 1)
     )
 
