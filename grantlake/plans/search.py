@@ -30,6 +30,7 @@ from grantlake.operators.filters import (
 )
 from grantlake.operators.ranking import first_positions, positions
 from grantlake.operators.requests import MAX_PAGE_SIZE, REQUEST_COLUMNS, parse_requests
+from grantlake.operators.text_index import candidates
 from grantlake.plans import duck
 from grantlake.plans.classify import _ERC_CASE, _FAMILY_SQL, _MSCA_CASE
 from grantlake.session import work_dir
@@ -297,7 +298,8 @@ def match_requests(view: DataFrame, requests: DataFrame, keep: list[str] | None
 
     The requests are a parameter table: their number is counted first and
     they are broadcast in groups of at most ``MAX_REQUESTS_PER_JOIN``, each
-    group joined to one scan of the view.  Only matching pairs are emitted,
+    group joined to one scan of the view by a key that its matches must have.
+    Only matching pairs are emitted,
     carrying the request columns and the view columns named in ``keep``
     (default: ``id``); wide rows are fetched afterwards by id.
     """
@@ -312,7 +314,7 @@ def match_requests(view: DataFrame, requests: DataFrame, keep: list[str] | None
         part = prepared
         if groups > 1:
             part = prepared.where(F.pmod(F.xxhash64("request_id"), F.lit(groups)) == g)
-        joined = folded_view.join(F.broadcast(part), on=request_predicate(), how="inner")
+        joined = candidates(folded_view, part).where(request_predicate())
         picked = joined.select(*prepared.columns, *[F.col(c) for c in keep])
         out = picked if out is None else out.unionByName(picked)
     return out
