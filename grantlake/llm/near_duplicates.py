@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantlake.llm.blocks import KEYS, block_count, key_rows, member, shared_keys
-from grantlake.llm.tables import row_name, saved
+from grantlake.llm.tables import documents_named, row_name, saved
 from grantlake.llm.tokens import DOCUMENTS
 from grantlake.llm.words import WHITE_SPACE, Words, mixed, sequence_hashes, split_words
 from grantlake.sources.tables import read_table
@@ -259,8 +259,7 @@ def without_near_duplicates(spark: SparkSession, documents: DataFrame) -> DataFr
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))).alias("first")
     kept = groups.where("n_shingles > 0").groupBy("home").agg(first).select("first.row")
     kept = kept.unionByName(groups.where("n_shingles = 0").select("row")).distinct()
-    named = documents.withColumn("_row", row_name())
-    return named.join(kept, F.col("_row") == F.col("row"), "left_semi").dropDuplicates(["_row"]).drop("_row")
+    return documents_named(documents, kept, once=True)
 
 
 def duplicate_components(spark: SparkSession, base_dir: str) -> DataFrame:

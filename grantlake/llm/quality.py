@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm.tables import let, row_name, saved
+from grantlake.llm.tables import documents_named, let, row_name, saved
 from grantlake.llm.tokens import DOCUMENTS
 from grantlake.sources.tables import read_table
 
@@ -177,9 +177,13 @@ def judge_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with all their columns."""
+    """The documents that the rules keep, with all their columns.
+
+    Null and empty texts fail.  Repeated rows are kept or rejected together,
+    and an empty table stays empty.
+    """
     kept = judge_documents(spark, documents).where("kept").select("row").distinct()
-    return documents.join(kept, row_name() == F.col("row"), "left_semi")
+    return documents_named(documents, kept)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
