@@ -1,15 +1,15 @@
 """Loads: full build, file-by-file delta loads, resume, and change counts.
 
-Tables live as Parquet folders under a warehouse folder.  A load never
-overwrites the table it reads: every write goes to a new folder (a new
-version of a table, a new staging folder per file, a new generation for a
-full build), and the audit log is an append-only Parquet table written after
-the data.  A full build that "starts empty" starts a new generation; earlier
-generations are left in place.
-
-Delta loads apply landed files in arrival order.  The number of landed files
-is small and fixed by the landing process; each file's load is a set of
-distributed jobs (stage, count against the current keys, merge, write, log).
+Tables live as Parquet folders under a warehouse folder, cut into ranges of
+their key (``sources/ranges.py``).  A load never overwrites the table it
+reads: it writes a new version of the ranges that its file touches, and the
+audit log is an append-only Parquet table written after the data.  A full
+build that "starts empty" starts a new log; earlier versions are left in
+place.
+
+Delta loads conform and stage all landed files in one pass, each in its own
+folder, and then apply them in arrival order.  Applying a file reads its
+staged rows and the ranges of the stored table that its keys fall into.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ import datetime as dt
 import os
 import time
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -46,6 +47,7 @@ from grantlake.plans import duck
 from grantlake.plans.classify import load_quality
 from grantlake.plans.search import coverage
 from grantlake.session import work_dir
+from grantlake.sources.ranges import KEYS_PER_RANGE, RangedTable, read_ranges, upsert_ranges, write_ranges
 from grantlake.sources.tables import (
     GRANT_DUMP,
     INSTITUTION_MARKERS,
@@ -82,6 +84,7 @@ class Warehouse:
 
     root: str
     log_name: str | None = None
+    keys_per_range: int = KEYS_PER_RANGE
 
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
@@ -114,11 +117,26 @@ def read_audit(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return spark.read.schema(AUDIT_SCHEMA).parquet(path) if path else spark.createDataFrame([], AUDIT_SCHEMA)
 
 
-def current_table(spark: SparkSession, wh: Warehouse, table_name: str) -> DataFrame | None:
+def stored_table(spark: SparkSession, wh: Warehouse, table_name: str) -> RangedTable | None:
     """The current version of ``projects`` or ``grants``, if any was logged."""
     logged = read_audit(spark, wh).where((F.col("table_name") == table_name) & F.col("version").isNotNull())
     newest = logged.orderBy(F.col("log_id").desc()).first()
-    return spark.read.parquet(wh.path(table_name, newest["version"])) if newest else None
+    return read_ranges(spark, wh.path(table_name), newest["version"]) if newest else None
+
+
+def current_table(spark: SparkSession, wh: Warehouse, table_name: str) -> DataFrame | None:
+    """The rows of a table's current version, if any was logged."""
+    table = stored_table(spark, wh, table_name)
+    return table.read(spark) if table else None
+
+
+TABLE_KEYS = {"projects": "id", "grants": "project_number"}
+
+
+def write_version(wh: Warehouse, table_name: str, rows: DataFrame) -> tuple[RangedTable, str]:
+    """Write a whole table as a new version, which a log row then makes current."""
+    version = os.path.basename(wh.new_version(table_name))
+    return write_ranges(rows, wh.path(table_name), version, TABLE_KEYS[table_name], wh.keys_per_range), version
 
 
 @dataclass
@@ -149,13 +167,21 @@ def append_audit(spark: SparkSession, wh: Warehouse, loads: list[Logged], note:
             *(F.col(x).cast("bigint") for x in ("rows_read", "rows_inserted", "rows_updated")),
             F.lit(note).cast("string").alias("note"),
             F.col("rows_dropped").cast("bigint"),
-            F.lit(os.path.basename(load.version)).alias("version"),
+            F.lit(load.version).alias("version"),
         )
         for at, load in enumerate(loads, 1)
     ]
     reduce(DataFrame.unionByName, rows).coalesce(1).write.mode("append").parquet(wh.path("audit_log", wh.log_name))
 
 
+def seed_audit(wh: Warehouse, history: DataFrame) -> None:
+    """Begin a new log with the rows of an earlier one; they name no stored version."""
+    columns = [F.col(x.name) if x.name in history.columns else F.lit(None) for x in AUDIT_SCHEMA]
+    rows = history.select(*(c.cast(x.dataType).alias(x.name) for c, x in zip(columns, AUDIT_SCHEMA)))
+    wh.log_name = os.path.basename(wh.new_version("audit_log"))
+    rows.coalesce(1).write.mode("append").parquet(wh.path("audit_log", wh.log_name))
+
+
 def _write(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -185,24 +211,21 @@ def refresh_view(spark: SparkSession, wh: Warehouse, base_dir: str, rules: Marke
 # ------------------------------------------------------------------ full build
 
 
-def full_build(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Build projects and grants from empty out of every export and dump row.
+def build_tables(
+    spark: SparkSession, wh: Warehouse, export: DataFrame, dump: DataFrame, sources: tuple[str, str], rules: MarkerRules
+) -> DataFrame:
+    """Build both tables from empty out of the given rows and start a new audit log.
 
-    Writes both tables to a new generation, starts a new audit log there
-    with one row per table, publishes the enriched view and writes the
-    enrichment coverage.  Returns the two audit rows.
+    The log gets one row per table, with the names in ``sources``.  Publishes
+    and returns the enriched view and writes the enrichment coverage.
     """
-    wh = Warehouse(warehouse or work_dir(spark, "full_build"))
-    export = read_table(spark, base_dir, PROJECT_EXPORT)
-    dump = read_table(spark, base_dir, GRANT_DUMP)
-    versions = {x: wh.new_version(x) for x in ("projects", "grants")}
-    projects = _write(current_projects(export), versions["projects"])
-    grants = _write(current_grants(dump), versions["grants"])
+    projects, projects_version = write_version(wh, "projects", current_projects(export))
+    grants, grants_version = write_version(wh, "grants", current_grants(dump))
 
     per_id = export.groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     keyed = F.col("id").isNotNull()
     p_counts = per_id.agg(
-        F.sum("n").alias("rows_read"),
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows_read"),
         F.count_if(keyed).alias("rows_inserted"),
         (F.coalesce(F.sum(F.when(keyed, F.col("n"))), F.lit(0)) - F.count_if(keyed)).alias("rows_updated"),
         F.coalesce(F.sum(F.when(~keyed, F.col("n"))), F.lit(0)).alias("rows_dropped"),
@@ -217,13 +240,25 @@ def full_build(spark: SparkSession, base_dir: str, warehouse: str | None = None)
     )
     # The new log, written last and at once, makes both tables current.
     loads = [
-        Logged(p_counts, os.path.join(base_dir, PROJECT_EXPORT), "projects", versions["projects"]),
-        Logged(g_counts, os.path.join(base_dir, GRANT_DUMP), "grants", versions["grants"]),
+        Logged(p_counts, sources[0], "projects", projects_version),
+        Logged(g_counts, sources[1], "grants", grants_version),
     ]
     append_audit(spark, wh, loads, "full build", restart=True)
+    _write(coverage(projects.read(spark), grants.read(spark)), wh.new_version("coverage"))
+    return publish_view(projects.read(spark), grants.read(spark), rules)
 
-    publish_view(projects, grants, _markers(spark, base_dir))
-    _write(coverage(projects, grants), wh.new_version("coverage"))
+
+def full_build(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Build projects and grants from empty out of every export and dump row.
+
+    Writes both tables, starts a new audit log with one row per table,
+    publishes the enriched view and writes the enrichment coverage.  Returns
+    the two audit rows.
+    """
+    wh = Warehouse(warehouse or work_dir(spark, "full_build"))
+    names = (PROJECT_EXPORT, GRANT_DUMP)
+    export, dump = (read_table(spark, base_dir, x) for x in names)
+    build_tables(spark, wh, export, dump, tuple(os.path.join(base_dir, x) for x in names), _markers(spark, base_dir))
     return read_audit(spark, wh).select(
         "table_name", "rows_read", "rows_inserted", "rows_updated", "rows_dropped"
     )
@@ -248,33 +283,81 @@ def landed_files(export: DataFrame) -> list[tuple[str, int]]:
     return [(r["source_file"], r["batch_no"]) for r in rows]
 
 
-def apply_project_file(
-    spark: SparkSession,
-    wh: Warehouse,
-    file_rows: DataFrame,
-    current: DataFrame | None,
-    source_file: str,
-    note: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Stage one export file and upsert it into the projects table.
-
-    The staging folder is replaced by a new one holding the file's rows
-    (repeats included); counts follow the staged rule against the keys of
-    the table before the file; the file's last row per id overwrites the
-    stored row.  The file's quality counts are written before its audit
-    row.  Returns the new table and the file's counts.
+@dataclass
+class Applied:
+    """One applied file: its counts, and the table as the file left it."""
+
+    source_file: str
+    counts: Row
+    table: RangedTable
+
+
+def _stage(spark: SparkSession, rows: DataFrame, name: str, files: list[str], path: str) -> list[DataFrame]:
+    """Write the rows of each file to a folder of its own, all in one pass; ``name`` is the column with the file."""
+    numbers = spark.createDataFrame(list(enumerate(files)), "file_no int, _file string")
+    dealt = rows.join(F.broadcast(numbers), F.col(name) == F.col("_file")).drop("_file")
+    dealt.write.mode("errorifexists").partitionBy("file_no").parquet(path)
+    staged = spark.read.schema(StructType([*rows.schema.fields, StructField("file_no", LongType())])).parquet(path)
+    return [staged.where(F.col("file_no") == x).drop("file_no") for x in range(len(files))]
+
+
+def _apply(
+    spark: SparkSession, wh: Warehouse, name: str, staged: DataFrame, batch: DataFrame, table: RangedTable | None,
+    source_file: str, note: str,
+) -> Applied:
+    """Upsert ``batch`` into a table and log the counts of the ``staged`` rows it was taken from."""
+    key = TABLE_KEYS[name]
+    if table is None:
+        counts = count_staged(staged, spark.createDataFrame([], staged.select(key).schema), key).first()
+        table, version = write_version(wh, name, batch)
+    else:
+        touched = table.ranges_of(staged)
+        counts = count_staged(staged, table.read(spark, touched), key).first()
+        version = os.path.basename(wh.new_version(name))
+        table = upsert_ranges(batch, version, table, touched)
+    append_audit(spark, wh, [Logged(spark.createDataFrame([counts]), source_file, name, version)], note)
+    return Applied(source_file, counts, table)
+
+
+def apply_project_files(
+    spark: SparkSession, wh: Warehouse, export: DataFrame, files: list[str], table: RangedTable | None, note: str
+) -> Iterator[Applied]:
+    """Upsert export files into the projects table, one after the other.
+
+    All files are staged first, repeats included, and their quality counts
+    written.  Counts follow the staged rule against the keys of the table
+    before the file; the file's last row per id overwrites the stored row.
     """
-    staged = _write(conform_projects(file_rows), wh.new_version("staging"))
-    keys = current.select("id") if current is not None else spark.createDataFrame([], "id bigint")
-    counts = count_staged(staged, keys, "id").first()
-    batch = last_per_key(staged, "id", ["row_no"])
-    merged = batch if current is None else upsert(current, batch, "id")
-    version = wh.new_version("projects")
-    table = _write(merged, version)
-    _write(load_quality(file_rows), wh.new_version("load_quality"))
-    counts_df = spark.createDataFrame([counts.asDict()])
-    append_audit(spark, wh, [Logged(counts_df, source_file, "projects", version)], note)
-    return table, counts_df
+    if not files:
+        return
+    rows = export.where(F.col("source_file").isin(files))
+    _write(load_quality(rows), wh.new_version("load_quality"))
+    folders = _stage(spark, conform_projects(rows), "source_file", files, wh.new_version("staging"))
+    for source_file, staged in zip(files, folders):
+        applied = _apply(spark, wh, "projects", staged, last_per_key(staged, "id", ["row_no"]), table, source_file, note)
+        table = applied.table
+        yield applied
+
+
+def apply_grant_files(
+    spark: SparkSession, wh: Warehouse, dump: DataFrame, files: list[str], table: RangedTable | None, note: str,
+    ids: DataFrame | None = None,
+) -> Iterator[Applied]:
+    """Upsert dump files into the grants table, one after the other.
+
+    Each file gives its last row per key, and counts are of these rows.  With
+    ``ids``, only grants of these projects are loaded.
+    """
+    if not files:
+        return
+    rows = conform_grants_all(dump.where(F.col("dump_file").isin(files)))
+    batches = last_per_key(rows, ["dump_file", "project_number"], ["row_no"])
+    if ids is not None:
+        batches = batches.join(ids.select(F.col("id").alias("project_number")), "project_number", "left_semi")
+    for dump_file, batch in zip(files, _stage(spark, batches, "dump_file", files, wh.new_version("staging_grants"))):
+        applied = _apply(spark, wh, "grants", batch, batch, table, dump_file, note)
+        table = applied.table
+        yield applied
 
 
 def _apply_files(
@@ -282,19 +365,18 @@ def _apply_files(
     wh: Warehouse,
     export: DataFrame,
     files: list[tuple[str, int]],
-    current: DataFrame | None,
-    note: str | None,
+    table: RangedTable | None,
+    note: str,
     base_dir: str,
 ) -> DataFrame:
-    out_rows = []
-    for source_file, batch_no in files:
-        rows = export.where(F.col("source_file") == source_file)
-        current, counts = apply_project_file(spark, wh, rows, current, source_file, note)
-        c = counts.first()
-        out_rows.append((source_file, batch_no, c["rows_read"], c["rows_inserted"], c["rows_updated"]))
+    loads = apply_project_files(spark, wh, export, [x for x, _ in files], table, note)
+    counts = [
+        (x.source_file, batch_no, x.counts["rows_read"], x.counts["rows_inserted"], x.counts["rows_updated"])
+        for (_, batch_no), x in zip(files, loads)
+    ]
     refresh_view(spark, wh, base_dir, _markers(spark, base_dir))
     schema = "source_file string, batch_no bigint, rows_read bigint, rows_inserted bigint, rows_updated bigint"
-    return spark.createDataFrame(out_rows, schema)
+    return spark.createDataFrame(counts, schema)
 
 
 def delta_projects(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -304,7 +386,7 @@ def delta_projects(spark: SparkSession, base_dir: str, warehouse: str | None = N
     """
     wh = Warehouse(warehouse or work_dir(spark, "delta_projects"))
     export = read_table(spark, base_dir, PROJECT_EXPORT)
-    return _apply_files(spark, wh, export, landed_files(export), current_table(spark, wh, "projects"), "delta", base_dir)
+    return _apply_files(spark, wh, export, landed_files(export), stored_table(spark, wh, "projects"), "delta", base_dir)
 
 
 DELTA_PROJECTS_SQL = """
@@ -343,10 +425,9 @@ def resume_delta_load(
     }
     files = landed_files(export)
     pending = [f for f in files if f[0] not in done]
-    current = current_table(spark, wh, "projects")
+    current = stored_table(spark, wh, "projects")
     if current is None and done:
-        done_rows = export.where(F.col("source_file").isin(sorted(done)))
-        current = _write(current_projects(done_rows), wh.new_version("projects"))
+        current, _ = write_version(wh, "projects", current_projects(export.where(F.col("source_file").isin(sorted(done)))))
     return _apply_files(spark, wh, export, pending, current, "resume", base_dir)
 
 
@@ -367,33 +448,32 @@ GROUP BY pk.source_file, pk.batch_no
 # ----------------------------------------------------------- grant delta load
 
 
+def dump_files(dump: DataFrame) -> list[str]:
+    """Every landed dump file, in order."""
+    return [r["dump_file"] for r in dump.select("dump_file").distinct().orderBy("dump_file").collect()]
+
+
 def delta_grants(
     spark: SparkSession, base_dir: str, warehouse: str | None = None, restrict: bool = False
 ) -> DataFrame:
-    """Apply every grant dump file in order as an upsert, logging coverage."""
+    """Apply every grant dump file in order as an upsert, logging coverage.
+
+    The distinct project ids are taken from the export once; after each file,
+    only they and the keys of the stored grants are read.
+    """
     wh = Warehouse(warehouse or work_dir(spark, "delta_grants"))
     dump = read_table(spark, base_dir, GRANT_DUMP)
-    export = read_table(spark, base_dir, PROJECT_EXPORT)
-    ids = export.select("id").where(F.col("id").isNotNull()).distinct()
-    files = [r["dump_file"] for r in dump.select("dump_file").distinct().orderBy("dump_file").collect()]
-    current = current_table(spark, wh, "grants")
+    ids = _write(
+        read_table(spark, base_dir, PROJECT_EXPORT).select("id").where(F.col("id").isNotNull()).distinct(),
+        wh.new_version("project_ids"),
+    )
+    table = stored_table(spark, wh, "grants")
     out_rows = []
-    for dump_file in files:
-        rows = conform_grants_all(dump.where(F.col("dump_file") == dump_file))
-        batch = last_per_key(rows, "project_number", ["row_no"])
-        if restrict:
-            batch = batch.join(ids.withColumnRenamed("id", "project_number"), "project_number", "left_semi")
-        batch = _write(batch, wh.new_version("staging_grants"))
-        keys = current.select("project_number") if current is not None else spark.createDataFrame([], "project_number bigint")
-        counts = count_staged(batch, keys, "project_number").first()
-        merged = batch if current is None else upsert(current, batch, "project_number")
-        version = wh.new_version("grants")
-        current = _write(merged, version)
-        cov = coverage(export, current).first()
-        counts_df = spark.createDataFrame([counts.asDict()])
-        append_audit(spark, wh, [Logged(counts_df, dump_file, "grants", version)], "delta")
+    for load in apply_grant_files(spark, wh, dump, dump_files(dump), table, "delta", ids if restrict else None):
+        counts, found = load.counts, coverage(ids, load.table.read(spark)).first()
         out_rows.append(
-            (dump_file, counts["rows_read"], counts["rows_inserted"], counts["rows_updated"], cov["projects"], cov["matched"])
+            (load.source_file, counts["rows_read"], counts["rows_inserted"], counts["rows_updated"],
+             found["projects"], found["matched"])
         )
     refresh_view(spark, wh, base_dir, _markers(spark, base_dir))
     schema = ("dump_file string, rows_read bigint, rows_inserted bigint, rows_updated bigint, "
