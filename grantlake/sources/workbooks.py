@@ -4,13 +4,15 @@ A landed workbook arrives as one row per sheet row: the cell texts in column
 order, row 0 being the header.  ``workbook_cells`` pairs every data cell with
 its header in the JVM (``arrays_zip`` + ``posexplode``).  ``joined_sheets``
 rebuilds the single table a workbook export stands for: it finds the key
-column and the main sheet from the headers alone, then left-joins every
-other keyed sheet's new columns to the main rows, one sheet rank at a time.
+column and the main sheet from the headers alone, gathers the rows of all
+other keyed sheets by key, and joins them to the main rows at once: the number
+of shuffles does not depend on the number of sheets.  A sheet has about a
+million rows at most, which bounds what one key can gather.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantlake.functions.text import clean_text
@@ -111,70 +113,74 @@ def _row_maps(cells: DataFrame) -> DataFrame:
     )
 
 
-def joined_sheets(rows: DataFrame) -> DataFrame:
-    """Long-form rows of each workbook's main sheet with other sheets joined.
+def _with_sheets(row_id: Column, cells: Column, n_sheets: Column, found: Column) -> Column:
+    """A main row combined with the ``found`` rows of every other sheet, as a left join per sheet would."""
+    none = F.array(F.struct(F.lit(None).cast("int").alias("rank"), F.lit(None).cast("int").alias("row_no"),
+                            F.create_map().cast("map<string,string>").alias("cells")))
+
+    def add_sheet(combined: Column, rank: Column) -> Column:
+        rows = F.filter(found, lambda x: x["rank"] == rank)
+        rows = F.when(F.size(rows) > 0, rows).otherwise(none)
+
+        def joined(left: Column, right: Column) -> Column:
+            place = F.coalesce(right["row_no"].cast("string"), F.lit("-"))
+            return F.struct(F.concat_ws("|", left["row_id"], place).alias("row_id"),
+                            F.map_concat(left["cells"], right["cells"]).alias("cells"))
+
+        return F.flatten(F.transform(combined, lambda left: F.transform(rows, lambda right: joined(left, right))))
+
+    ranks = F.when(n_sheets > 0, F.sequence(F.lit(1), n_sheets)).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(ranks, F.array(F.struct(row_id.alias("row_id"), cells.alias("cells"))), add_sheet)
 
-    Output: workbook, main_sheet, key, row_id (main row number, then the
-    joined row of each other sheet or '-' when none), header, value.  A
-    sheet holding several rows for one key multiplies the main row, as a
-    left join does; NULL keys never match.
+
+def joined_rows(rows: DataFrame) -> DataFrame:
+    """Each workbook's main rows with other sheets joined: workbook, main_sheet, key, row_id and cells (a map).
+
+    ``row_id`` is the main row's number, then the joined row of each other
+    sheet or '-' when none.  A sheet holding several rows for one key
+    multiplies the main row, as a left join does; NULL keys never match.
     """
     headers = sheet_headers(rows)
     layout = _choose_layout(headers)
     first_pos = headers.groupBy("workbook", "sheet_no", "header").agg(F.min("pos").alias("pos"))
     cells = workbook_cells(rows, "all").join(first_pos, ["workbook", "sheet_no", "header", "pos"], "left_semi")
-    maps = _row_maps(cells)
-
-    main = maps.join(layout, "workbook").where(F.col("sheet_no") == F.col("main_no"))
-    merged = main.select(
-        "workbook", "main_sheet", "key", F.col("row_no").cast("string").alias("row_id"), "cells"
-    )
 
     key_ok = layout.where(F.col("key").isNotNull())
     keyed_headers = headers.join(key_ok, "workbook")
     has_key = keyed_headers.where(F.col("header") == F.col("key")).select("workbook", "sheet_no").distinct()
     main_has_key = has_key.join(key_ok, "workbook").where(F.col("sheet_no") == F.col("main_no")).select("workbook")
-    aux = (
+    others = (
         has_key.join(main_has_key, "workbook", "left_semi")
         .join(key_ok, "workbook")
         .where(F.col("sheet_no") != F.col("main_no"))
         .withColumn("rank", F.dense_rank().over(Window.partitionBy("workbook").orderBy("sheet_no")))
-        .select("workbook", "sheet_no", "rank")
+        .select("workbook", "sheet_no", "rank", "key")
     )
-    ranked_headers = keyed_headers.join(aux, ["workbook", "sheet_no"], "left").withColumn(
+    # A column comes from the first sheet that has it, the main sheet before all.
+    ranked = keyed_headers.join(others.drop("key"), ["workbook", "sheet_no"], "left").withColumn(
         "rank", F.when(F.col("sheet_no") == F.col("main_no"), F.lit(0)).otherwise(F.col("rank"))
-    ).where(F.col("rank").isNotNull())
-    first_rank = ranked_headers.groupBy("workbook", "header").agg(F.min("rank").alias("first_rank"))
-    new_cols = ranked_headers.join(first_rank, ["workbook", "header"]).where(
-        (F.col("rank") == F.col("first_rank")) & (F.col("rank") > 0)
-    ).select("workbook", "sheet_no", "rank", "header")
-
-    max_rank = aux.agg(F.max("rank")).first()[0] or 0
-    for r in range(1, max_rank + 1):
-        sheet_r = aux.where(F.col("rank") == r).select("workbook", "sheet_no")
-        keep = new_cols.where(F.col("rank") == r).select("workbook", "sheet_no", "header")
-        aux_cells = cells.join(sheet_r, ["workbook", "sheet_no"])
-        key_vals = aux_cells.join(key_ok, "workbook").where(F.col("header") == F.col("key")).select(
-            "workbook", "sheet_no", "row_no", F.col("value").alias("_kv")
-        )
-        new_vals = aux_cells.join(keep, ["workbook", "sheet_no", "header"], "left_semi")
-        aux_rows = _row_maps(new_vals).join(key_vals, ["workbook", "sheet_no", "row_no"], "right").select(
-            "workbook", F.col("row_no").alias("_aux_row"), "_kv",
-            F.coalesce("cells", F.create_map().cast("map<string,string>")).alias("_aux_cells"),
-        ).where(F.col("_kv").isNotNull())
-        with_r = sheet_r.select("workbook").distinct().withColumn("_has_r", F.lit(True))
-        probe = merged.withColumn("_kv", F.element_at(F.col("cells"), F.col("key"))).join(
-            with_r, "workbook", "left"
-        )
-        joined = probe.join(aux_rows, ["workbook", "_kv"], "left")
-        step = F.concat_ws("|", "row_id", F.coalesce(F.col("_aux_row").cast("string"), F.lit("-")))
-        merged = joined.select(
-            "workbook", "main_sheet", "key",
-            F.when(F.col("_has_r"), step).otherwise(F.col("row_id")).alias("row_id"),
-            F.when(F.col("_aux_cells").isNotNull(), F.map_concat("cells", "_aux_cells"))
-            .otherwise(F.col("cells"))
-            .alias("cells"),
-        )
-    return merged.select(
-        "workbook", "main_sheet", "key", "row_id", F.explode("cells").alias("header", "value")
     )
+    new = ranked.groupBy("workbook", "header").agg(F.min("rank").alias("from_rank"))
+
+    other_cells = cells.join(others, ["workbook", "sheet_no"]).join(new, ["workbook", "header"])
+    is_new = F.col("rank") == F.col("from_rank")
+    other_rows = other_cells.groupBy("workbook", "rank", "row_no").agg(
+        F.max(F.when(F.col("header") == F.col("key"), F.col("value"))).alias("key_value"),
+        F.map_from_entries(F.collect_list(F.when(is_new, F.struct("header", "value")))).alias("cells"),
+    )
+    by_key = other_rows.where(F.col("key_value").isNotNull()).groupBy("workbook", "key_value").agg(
+        F.collect_list(F.struct("rank", "row_no", "cells")).alias("found")
+    )
+    n_sheets = others.groupBy("workbook").agg(F.max("rank").alias("n_sheets"))
+
+    main = _row_maps(cells).join(layout, "workbook").where(F.col("sheet_no") == F.col("main_no"))
+    probe = main.withColumn("key_value", F.element_at("cells", F.col("key"))).join(n_sheets, "workbook", "left")
+    combined = _with_sheets(F.col("row_no").cast("string"), F.col("cells"), F.col("n_sheets"), F.col("found"))
+    return probe.join(by_key, ["workbook", "key_value"], "left").select(
+        "workbook", "main_sheet", "key", F.inline(combined)
+    )
+
+
+def joined_sheets(rows: DataFrame) -> DataFrame:
+    """``joined_rows`` in long form: workbook, main_sheet, key, row_id, header, value."""
+    return joined_rows(rows).select("workbook", "main_sheet", "key", "row_id", F.explode("cells").alias("header", "value"))
