@@ -20,7 +20,7 @@ share of the batch is reduced map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -50,23 +50,28 @@ def key_counts(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
-def count_staged(staged: DataFrame, known_keys: DataFrame, key: str) -> DataFrame:
+def count_staged(staged: DataFrame, known_keys: DataFrame, key: str, load: str | None = None) -> DataFrame:
     """One row: rows_read, rows_dropped, rows_inserted, rows_updated (staged rule).
 
+    With ``load``, a column with the numbers of several loads, there is one row
+    for each of them, and the keys of earlier loads are known to the later ones.
+
     Staged rows are grouped by key first (NULL keys form one group), so the
     join to the known keys sees one row per key however skewed the batch is.
     """
-    per_key = staged.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    loads = [load] if load else []
+    per_key = staged.groupBy(*loads, key).agg(F.count(F.lit(1)).alias("n"))
     known = known_keys.select(F.col(key)).where(F.col(key).isNotNull()).distinct()
     flagged = per_key.join(known.withColumn("_known", F.lit(True)), key, "left")
-    keyed = F.col(key).isNotNull()
-    return flagged.agg(
+    keyed, is_known = F.col(key).isNotNull(), F.col("_known").isNotNull()
+    if load:
+        flagged = flagged.withColumn("_first", F.min(load).over(Window.partitionBy(key)))
+        is_known = is_known | (F.col(load) > F.col("_first"))
+    return flagged.groupBy(*loads).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_read"),
         F.coalesce(F.sum(F.when(~keyed, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_dropped"),
-        F.coalesce(F.sum(F.when(keyed & F.col("_known").isNull(), F.col("n"))), F.lit(0))
-        .cast("bigint")
-        .alias("rows_inserted"),
-        F.coalesce(F.sum(F.when(F.col("_known"), F.col("n"))), F.lit(0)).cast("bigint").alias("rows_updated"),
+        F.coalesce(F.sum(F.when(keyed & ~is_known, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_inserted"),
+        F.coalesce(F.sum(F.when(keyed & is_known, F.col("n"))), F.lit(0)).cast("bigint").alias("rows_updated"),
     )
 
 

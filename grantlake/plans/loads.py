@@ -7,9 +7,10 @@ audit log is an append-only Parquet table written after the data.  A full
 build that "starts empty" starts a new log; earlier versions are left in
 place.
 
-Delta loads conform and stage all landed files in one pass, each in its own
-folder, and then apply them in arrival order.  Applying a file reads its
-staged rows and the ranges of the stored table that its keys fall into.
+Delta loads take all their files together: these are conformed and staged in
+one pass and then written to the ranges that their keys fall into, once, with
+the place of each file in the order of arrival.  So the table can be read as
+every file left it, and many small files cost no more than a few large ones.
 """
 
 from __future__ import annotations
@@ -18,9 +19,7 @@ import datetime as dt
 import os
 import time
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,7 +46,7 @@ from grantlake.plans import duck
 from grantlake.plans.classify import load_quality
 from grantlake.plans.search import coverage
 from grantlake.session import work_dir
-from grantlake.sources.ranges import KEYS_PER_RANGE, RangedTable, read_ranges, upsert_ranges, write_ranges
+from grantlake.sources.ranges import KEYS_PER_RANGE, LOADED, RangedTable, read_ranges, upsert_ranges, write_ranges
 from grantlake.sources.tables import (
     GRANT_DUMP,
     INSTITUTION_MARKERS,
@@ -141,37 +140,34 @@ def write_version(wh: Warehouse, table_name: str, rows: DataFrame) -> tuple[Rang
 
 @dataclass
 class Logged:
-    """What one load reports: its counts (one row) and the table version it wrote."""
+    """What one load reports: its counts and the table version it is in."""
 
-    counts: DataFrame
+    counts: Row
     source_file: str
     table_name: str
     version: str
 
 
+def last_log_id(spark: SparkSession, wh: Warehouse) -> int:
+    return read_audit(spark, wh).agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+
+
 def append_audit(spark: SparkSession, wh: Warehouse, loads: list[Logged], note: str | None, restart: bool = False) -> None:
     """Log loads together, after their data is written; one writer per warehouse is assumed.
 
     With ``restart``, a new log begins with these loads.
     """
-    last = 0 if restart else read_audit(spark, wh).agg(F.coalesce(F.max("log_id"), F.lit(0))).first()[0]
+    last = 0 if restart else last_log_id(spark, wh)
     if restart or wh.log_name is None:
         wh.log_name = os.path.basename(wh.new_version("audit_log"))
     now = _now()
     rows = [
-        load.counts.select(
-            F.lit(last + at).cast("bigint").alias("log_id"),
-            F.lit(now).cast("timestamp_ntz").alias("run_timestamp"),
-            F.lit(load.source_file).alias("source_file"),
-            F.lit(load.table_name).alias("table_name"),
-            *(F.col(x).cast("bigint") for x in ("rows_read", "rows_inserted", "rows_updated")),
-            F.lit(note).cast("string").alias("note"),
-            F.col("rows_dropped").cast("bigint"),
-            F.lit(load.version).alias("version"),
-        )
-        for at, load in enumerate(loads, 1)
+        (last + at, now, x.source_file, x.table_name, *(x.counts[c] for c in ("rows_read", "rows_inserted", "rows_updated")),
+         note, x.counts["rows_dropped"], x.version)
+        for at, x in enumerate(loads, 1)
     ]
-    reduce(DataFrame.unionByName, rows).coalesce(1).write.mode("append").parquet(wh.path("audit_log", wh.log_name))
+    log = spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1)
+    log.write.mode("append").parquet(wh.path("audit_log", wh.log_name))
 
 
 def seed_audit(wh: Warehouse, history: DataFrame) -> None:
@@ -240,8 +236,8 @@ def build_tables(
     )
     # The new log, written last and at once, makes both tables current.
     loads = [
-        Logged(p_counts, sources[0], "projects", projects_version),
-        Logged(g_counts, sources[1], "grants", grants_version),
+        Logged(p_counts.first(), sources[0], "projects", projects_version),
+        Logged(g_counts.first(), sources[1], "grants", grants_version),
     ]
     append_audit(spark, wh, loads, "full build", restart=True)
     _write(coverage(projects.read(spark), grants.read(spark)), wh.new_version("coverage"))
@@ -285,79 +281,91 @@ def landed_files(export: DataFrame) -> list[tuple[str, int]]:
 
 @dataclass
 class Applied:
-    """One applied file: its counts, and the table as the file left it."""
+    """One applied file: its counts, its number in the log, and the table as the file left it."""
 
     source_file: str
     counts: Row
+    log_id: int
     table: RangedTable
 
 
-def _stage(spark: SparkSession, rows: DataFrame, name: str, files: list[str], path: str) -> list[DataFrame]:
-    """Write the rows of each file to a folder of its own, all in one pass; ``name`` is the column with the file."""
-    numbers = spark.createDataFrame(list(enumerate(files)), "file_no int, _file string")
-    dealt = rows.join(F.broadcast(numbers), F.col(name) == F.col("_file")).drop("_file")
-    dealt.write.mode("errorifexists").partitionBy("file_no").parquet(path)
-    staged = spark.read.schema(StructType([*rows.schema.fields, StructField("file_no", LongType())])).parquet(path)
-    return [staged.where(F.col("file_no") == x).drop("file_no") for x in range(len(files))]
+def _numbered(spark: SparkSession, wh: Warehouse, rows: DataFrame, name: str, files: list[str]) -> DataFrame:
+    """The rows of ``files`` with the number that each file will have in the log; ``name`` is the column with the file."""
+    numbers = spark.createDataFrame(list(enumerate(files, last_log_id(spark, wh) + 1)), f"{LOADED} bigint, _file string")
+    return rows.join(F.broadcast(numbers), F.col(name) == F.col("_file")).drop("_file")
 
 
 def _apply(
-    spark: SparkSession, wh: Warehouse, name: str, staged: DataFrame, batch: DataFrame, table: RangedTable | None,
-    source_file: str, note: str,
-) -> Applied:
-    """Upsert ``batch`` into a table and log the counts of the ``staged`` rows it was taken from."""
-    key = TABLE_KEYS[name]
+    spark: SparkSession, wh: Warehouse, name: str, staged: DataFrame, batches: DataFrame, table: RangedTable | None,
+    files: list[str], note: str,
+) -> list[Applied]:
+    """Upsert ``batches``, one row per file and key, into a table and log the counts of their ``staged`` rows by file."""
+    key, first = TABLE_KEYS[name], last_log_id(spark, wh) + 1
     if table is None:
-        counts = count_staged(staged, spark.createDataFrame([], staged.select(key).schema), key).first()
-        table, version = write_version(wh, name, batch)
-    else:
-        touched = table.ranges_of(staged)
-        counts = count_staged(staged, table.read(spark, touched), key).first()
-        version = os.path.basename(wh.new_version(name))
-        table = upsert_ranges(batch, version, table, touched)
-    append_audit(spark, wh, [Logged(spark.createDataFrame([counts]), source_file, name, version)], note)
-    return Applied(source_file, counts, table)
+        table = RangedTable(wh.path(name), key, wh.keys_per_range, batches.drop(LOADED).schema, {})
+    touched = table.ranges_of(staged)
+    counted = count_staged(staged.select(LOADED, key), table.read(spark, touched), key, LOADED)
+    counts = {x[LOADED]: x for x in counted.collect()}
+    nothing = Row(rows_read=0, rows_dropped=0, rows_inserted=0, rows_updated=0)
+    version = os.path.basename(wh.new_version(name))
+    table = upsert_ranges(batches, version, table, touched)
+    loads = [Applied(x, counts.get(at, nothing), at, table.at(at)) for at, x in enumerate(files, first)]
+    append_audit(spark, wh, [Logged(x.counts, x.source_file, name, version) for x in loads], note)
+    return loads
 
 
 def apply_project_files(
     spark: SparkSession, wh: Warehouse, export: DataFrame, files: list[str], table: RangedTable | None, note: str
-) -> Iterator[Applied]:
-    """Upsert export files into the projects table, one after the other.
+) -> list[Applied]:
+    """Upsert export files into the projects table, in the given order.
 
     All files are staged first, repeats included, and their quality counts
     written.  Counts follow the staged rule against the keys of the table
     before the file; the file's last row per id overwrites the stored row.
     """
     if not files:
-        return
+        return []
     rows = export.where(F.col("source_file").isin(files))
     _write(load_quality(rows), wh.new_version("load_quality"))
-    folders = _stage(spark, conform_projects(rows), "source_file", files, wh.new_version("staging"))
-    for source_file, staged in zip(files, folders):
-        applied = _apply(spark, wh, "projects", staged, last_per_key(staged, "id", ["row_no"]), table, source_file, note)
-        table = applied.table
-        yield applied
+    staged = _write(_numbered(spark, wh, conform_projects(rows), "source_file", files), wh.new_version("staging"))
+    return _apply(spark, wh, "projects", staged, last_per_key(staged, [LOADED, "id"], ["row_no"]), table, files, note)
 
 
 def apply_grant_files(
     spark: SparkSession, wh: Warehouse, dump: DataFrame, files: list[str], table: RangedTable | None, note: str,
     ids: DataFrame | None = None,
-) -> Iterator[Applied]:
-    """Upsert dump files into the grants table, one after the other.
+) -> list[Applied]:
+    """Upsert dump files into the grants table, in the given order.
 
     Each file gives its last row per key, and counts are of these rows.  With
     ``ids``, only grants of these projects are loaded.
     """
     if not files:
-        return
-    rows = conform_grants_all(dump.where(F.col("dump_file").isin(files)))
-    batches = last_per_key(rows, ["dump_file", "project_number"], ["row_no"])
+        return []
+    rows = _numbered(spark, wh, conform_grants_all(dump), "dump_file", files)
+    batches = last_per_key(rows, [LOADED, "project_number"], ["row_no"])
     if ids is not None:
         batches = batches.join(ids.select(F.col("id").alias("project_number")), "project_number", "left_semi")
-    for dump_file, batch in zip(files, _stage(spark, batches, "dump_file", files, wh.new_version("staging_grants"))):
-        applied = _apply(spark, wh, "grants", batch, batch, table, dump_file, note)
-        table = applied.table
-        yield applied
+    staged = _write(batches, wh.new_version("staging_grants"))
+    return _apply(spark, wh, "grants", staged, staged, table, files, note)
+
+
+def known_since(table: RangedTable, spark: SparkSession) -> DataFrame:
+    """Every key of a table with the load that brought it first, 0 for keys that were there before."""
+    return table.history(spark).groupBy(table.key).agg(F.min(F.coalesce(LOADED, F.lit(0))).alias("since"))
+
+
+def running_totals(changes: DataFrame, loads: list[int]) -> list[list]:
+    """Sums of the columns of ``changes`` (first the load, then numbers) up to and with each of the ``loads``."""
+    load, *numbers = changes.columns
+    rows = changes.groupBy(load).agg(*(F.sum(x).alias(x) for x in numbers)).orderBy(load).collect()
+    totals, at, found = [0] * len(numbers), 0, []
+    for x in loads:
+        while at < len(rows) and rows[at][0] <= x:
+            totals = [a + (b or 0) for a, b in zip(totals, rows[at][1:])]
+            at += 1
+        found.append(totals)
+    return found
 
 
 def _apply_files(
@@ -458,8 +466,8 @@ def delta_grants(
 ) -> DataFrame:
     """Apply every grant dump file in order as an upsert, logging coverage.
 
-    The distinct project ids are taken from the export once; after each file,
-    only they and the keys of the stored grants are read.
+    The distinct project ids are taken from the export once, and the coverage
+    after every file comes from one pass over the keys of the stored grants.
     """
     wh = Warehouse(warehouse or work_dir(spark, "delta_grants"))
     dump = read_table(spark, base_dir, GRANT_DUMP)
@@ -468,13 +476,16 @@ def delta_grants(
         wh.new_version("project_ids"),
     )
     table = stored_table(spark, wh, "grants")
+    loads = apply_grant_files(spark, wh, dump, dump_files(dump), table, "delta", ids if restrict else None)
     out_rows = []
-    for load in apply_grant_files(spark, wh, dump, dump_files(dump), table, "delta", ids if restrict else None):
-        counts, found = load.counts, coverage(ids, load.table.read(spark)).first()
-        out_rows.append(
-            (load.source_file, counts["rows_read"], counts["rows_inserted"], counts["rows_updated"],
-             found["projects"], found["matched"])
-        )
+    if loads:
+        projects = ids.count()
+        since = known_since(loads[-1].table, spark).join(ids, F.col("project_number") == F.col("id"))
+        matched = running_totals(since.select("since", F.lit(1).alias("matched")), [x.log_id for x in loads])
+        out_rows = [
+            (x.source_file, x.counts["rows_read"], x.counts["rows_inserted"], x.counts["rows_updated"], projects, found)
+            for x, (found,) in zip(loads, matched)
+        ]
     refresh_view(spark, wh, base_dir, _markers(spark, base_dir))
     schema = ("dump_file string, rows_read bigint, rows_inserted bigint, rows_updated bigint, "
               "projects bigint, matched bigint")

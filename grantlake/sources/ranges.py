@@ -7,47 +7,67 @@ ranges that changed, and a manifest that names the folder of every range,
 changed or not.  The manifest is written last, so a version without one was
 never finished.
 
-Keys are unique, so the rows of a range are bounded by its width, however the
-input is skewed.  Inside a range, files are sorted by key: a filter on keys
-skips the row groups outside it.
+Many loads can be written as one version.  Every row then has the number of
+the load that brought it and of the one that replaced it, so the table can be
+read as each load left it, and what is written grows with what the loads
+bring, not with the size of the table for each of them.
+
+Inside a range, files are sorted by key: a filter on keys skips the row groups
+outside it.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
-
-from grantlake.operators.upsert import upsert
+from pyspark.sql.types import LongType, StructField, StructType
 
 #: Keys in one range of a new table.  At 5 kB a row this makes folders of up to 5 GB.
 KEYS_PER_RANGE = 1_000_000
 #: A full range is written by so many tasks.
-FILES_PER_RANGE = 8
-RANGE = "key_range"
+FILES_PER_RANGE = 32
+RANGE, SLOT = "key_range", "range_slot"
+#: The load that brought a row (none: it was there before) and the one that replaced it (none: it is current).
+LOADED, REPLACED = "loaded_by", "replaced_by"
 MANIFEST_SCHEMA = "key string, width bigint, table_schema string, folders map<bigint, string>"
 
 
 @dataclass(frozen=True)
 class RangedTable:
-    """One version of a stored table; ``folders`` has the place of each range below ``root``."""
+    """One version of a stored table; ``folders`` has the place of each range below ``root``.
+
+    With ``load``, it is read as that load left it, else as the last one did.
+    """
 
     root: str
     key: str
     width: int
     schema: StructType
     folders: dict[int, str]
+    load: int | None = None
 
-    def read(self, spark: SparkSession, ranges: set[int] | None = None) -> DataFrame:
-        """The rows of the given ranges, or of all."""
+    def at(self, load: int) -> RangedTable:
+        """The table as one of the loads of this version left it."""
+        return replace(self, load=load)
+
+    def history(self, spark: SparkSession, ranges: set[int] | None = None) -> DataFrame:
+        """All rows of this version, replaced ones too, with ``LOADED`` and ``REPLACED``."""
         chosen = [x for x in sorted(self.folders) if ranges is None or x in ranges]
+        schema = StructType([*self.schema.fields, StructField(LOADED, LongType()), StructField(REPLACED, LongType())])
         if not chosen:
-            return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*(os.path.join(self.root, self.folders[x]) for x in chosen))
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*(os.path.join(self.root, self.folders[x]) for x in chosen))
+
+    def read(self, spark: SparkSession, ranges: set[int] | None = None) -> DataFrame:
+        """The rows of the given ranges, or of all."""
+        stays = F.col(REPLACED).isNull()
+        if self.load is not None:
+            stays = (stays | (F.col(REPLACED) > self.load)) & (F.col(LOADED).isNull() | (F.col(LOADED) <= self.load))
+        return self.history(spark, ranges).where(stays).drop(LOADED, REPLACED)
 
     def ranges_of(self, rows: DataFrame) -> set[int]:
         """The ranges that the keys of ``rows`` fall into."""
@@ -68,24 +88,27 @@ def _manifest(root: str, version: str) -> str:
     return os.path.join(root, "manifests", version)
 
 
-def write_ranges(
-    rows: DataFrame, root: str, version: str, key: str, width: int = KEYS_PER_RANGE, earlier: RangedTable | None = None
-) -> RangedTable:
-    """Write ``rows``, unique on ``key``, as a new version of the table in ``root``.
+def _dealt(rows: DataFrame, key: str, width: int) -> DataFrame:
+    """Rows with their range, all rows of a key in one task."""
+    slots = {RANGE: range_of(key, width), SLOT: F.pmod(F.col(key), F.lit(FILES_PER_RANGE))}
+    return rows.withColumns(slots).repartition(RANGE, SLOT)
 
-    Ranges of ``earlier`` that ``rows`` has no key in stay as they are; the
-    others are replaced whole.
-    """
-    spark, width = rows.sparkSession, earlier.width if earlier else width
+
+def write_ranges(rows: DataFrame, root: str, version: str, key: str, width: int = KEYS_PER_RANGE) -> RangedTable:
+    """Write ``rows``, unique on ``key``, as a new version of the table in ``root``."""
+    dealt = _dealt(rows, key, width).sortWithinPartitions(RANGE, key)
+    return _write(dealt, version, RangedTable(root, key, width, rows.schema, {}))
+
+
+def _write(dealt: DataFrame, version: str, earlier: RangedTable) -> RangedTable:
+    """Ranges of ``earlier`` that no row falls into stay as they are; the others are replaced whole."""
+    spark, root = dealt.sparkSession, earlier.root
     target = os.path.join(root, version)
-    numbered = rows.withColumn(RANGE, range_of(key, width))
-    dealt = numbered.repartition(RANGE, F.pmod(F.col(key), F.lit(FILES_PER_RANGE))).sortWithinPartitions(RANGE, key)
-    dealt.write.mode("errorifexists").partitionBy(RANGE).parquet(target)
-    stored = StructType([x for x in numbered.schema.fields if x.name != RANGE]).add(RANGE, LongType())
+    dealt.drop(SLOT).write.mode("errorifexists").partitionBy(RANGE).parquet(target)
+    stored = StructType([x for x in dealt.schema.fields if x.name not in (RANGE, SLOT)]).add(RANGE, LongType())
     written = _distinct_ranges(spark.read.schema(stored).parquet(target).select(RANGE))
-    folders = dict(earlier.folders if earlier else {}) | {x: f"{version}/{RANGE}={x}" for x in written}
-    table = RangedTable(root, key, width, rows.schema, folders)
-    manifest = spark.createDataFrame([(key, width, rows.schema.json(), folders)], MANIFEST_SCHEMA)
+    table = replace(earlier, folders=earlier.folders | {x: f"{version}/{RANGE}={x}" for x in written}, load=None)
+    manifest = spark.createDataFrame([(table.key, table.width, table.schema.json(), table.folders)], MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").parquet(_manifest(root, version))
     return table
 
@@ -98,6 +121,16 @@ def read_ranges(spark: SparkSession, root: str, version: str) -> RangedTable:
 
 
 def upsert_ranges(batch: DataFrame, version: str, table: RangedTable, touched: set[int]) -> RangedTable:
-    """``table`` with ``batch``, unique on the key, applied: only the ``touched`` ranges are read and written."""
-    merged = upsert(table.read(batch.sparkSession, touched), batch, table.key)
-    return write_ranges(merged, table.root, version, table.key, earlier=table)
+    """``table`` with ``batch`` applied: new keys are added, rows of known keys replaced whole, none deleted.
+
+    ``batch`` is unique on the key or, if it holds several loads, on the key
+    and their number in ``LOADED``.  Only the ``touched`` ranges are read and
+    written, once for all loads.
+    """
+    if LOADED not in batch.columns:
+        batch = batch.withColumn(LOADED, F.lit(1).cast("bigint"))
+    before = table.read(batch.sparkSession, touched).withColumn(LOADED, F.lit(None).cast("bigint"))
+    dealt = _dealt(before.unionByName(batch.select(*before.columns)), table.key, table.width)
+    # The columns that the rows were dealt by come first, so they aren't moved again.
+    later = Window.partitionBy(RANGE, SLOT, table.key).orderBy(F.col(LOADED).asc_nulls_first())
+    return _write(dealt.withColumn(REPLACED, F.lead(LOADED).over(later)), version, table)
