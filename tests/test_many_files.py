@@ -13,7 +13,10 @@ from grantlake.sources.tables import GRANT_DUMP, INSTITUTION_MARKERS, LOAD_HISTO
 
 FILES, DUMPS = 9, 4
 #: Jobs, with the tables that each writes and the versions that it writes of them.
-JOBS = [(loads.delta_projects, {"projects": 1})]
+JOBS = [
+    (loads.delta_projects, {"projects": 1}),
+    (loads.audit_log, {"projects": 1, "grants": 1}),
+]
 
 
 @pytest.fixture(scope="module")
