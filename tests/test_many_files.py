@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantlake.operators.conform import EXPORT_TEXT_HEADERS, GRANT_COLUMNS
-from grantlake.plans import loads
+from grantlake.plans import loads, refresh
 from grantlake.sources.tables import GRANT_DUMP, INSTITUTION_MARKERS, LOAD_HISTORY, PROJECT_EXPORT, table_path
 
 FILES, DUMPS = 9, 4
@@ -16,6 +16,7 @@ FILES, DUMPS = 9, 4
 JOBS = [
     (loads.delta_projects, {"projects": 1}),
     (loads.audit_log, {"projects": 1, "grants": 1}),
+    (refresh.warehouse_refresh, {"projects": 2, "grants": 2}),
 ]
 
 
