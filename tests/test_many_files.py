@@ -17,6 +17,7 @@ JOBS = [
     (loads.delta_projects, {"projects": 1}),
     (loads.audit_log, {"projects": 1, "grants": 1}),
     (refresh.warehouse_refresh, {"projects": 2, "grants": 2}),
+    (refresh.load_history_append, {"projects": 2, "grants": 2}),
 ]
 
 
