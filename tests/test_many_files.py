@@ -18,6 +18,7 @@ JOBS = [
     (loads.audit_log, {"projects": 1, "grants": 1}),
     (refresh.warehouse_refresh, {"projects": 2, "grants": 2}),
     (refresh.load_history_append, {"projects": 2, "grants": 2}),
+    (loads.resume_delta_load, {"projects": 2}),
 ]
 
 
