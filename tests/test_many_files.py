@@ -19,6 +19,7 @@ JOBS = [
     (refresh.warehouse_refresh, {"projects": 2, "grants": 2}),
     (refresh.load_history_append, {"projects": 2, "grants": 2}),
     (loads.resume_delta_load, {"projects": 2}),
+    (loads.delta_grants, {"grants": 1}),
 ]
 
 
