@@ -28,7 +28,7 @@ from grantlake.operators.filters import (
     search,
     with_folded_text,
 )
-from grantlake.operators.matching import map_matches, totals
+from grantlake.operators.matching import first_places, map_matches, totals
 from grantlake.operators.ranking import first_positions, positions
 from grantlake.operators.requests import MAX_PAGE_SIZE, REQUEST_COLUMNS, parse_requests
 from grantlake.operators.text_index import candidates
@@ -405,15 +405,31 @@ def search_batch(spark: SparkSession, base_dir: str, totals_dir: str | None = No
     """
     view = build_enriched(spark, base_dir)
     reqs = parsed_requests(spark, base_dir).where((F.col("kind") == "search") & F.col("valid"))
-    matches = with_sort_keys(match_requests(view, reqs, SORTABLE), F.col("sort")).select(
-        "request_id", "page", "page_size", "direction", *SORT_KEYS, "id"
-    )
-    ranked = positions(matches, ["request_id"], _sort_keys(F.col("direction")))
-    counts = ranked.groupBy("request_id").agg(F.max("position").alias("total"))
+    # No table has so many rows that a page beyond this number could have any.
+    page = F.least("page", F.lit(1 << 50))
+    ends = ((page - 1) * F.col("page_size")).alias("first"), (page * F.col("page_size")).alias("last")
+    asked = _prepared(reqs).select("*", F.concat_ws(" ", "sort", "direction").alias("place_column"), *ends)
+    placed = with_places(view, reqs.select("sort", "direction").distinct())
+    schema = f"request_id {_id_type(reqs)}, id bigint, place bigint, total bigint"
+    ranked = positions(map_matches(placed, asked, first_places, schema), ["request_id"], [F.col("place")])
+    counts = ranked.groupBy("request_id").agg(F.sum("total").alias("total"))
     page_totals(reqs, counts).write.mode("errorifexists").parquet(totals_dir or work_dir(spark, "search_totals"))
-    first = (F.col("page") - 1) * F.col("page_size")
-    page = ranked.where((F.col("position") > first) & (F.col("position") <= first + F.col("page_size")))
-    return page.select("request_id", "position", "id")
+    shown = ranked.join(F.broadcast(asked.select("request_id", "first", "last")), "request_id")
+    shown = shown.where((F.col("position") > F.col("first")) & (F.col("position") <= F.col("last")))
+    return shown.select("request_id", "position", "id")
+
+
+def with_places(view: DataFrame, orders: DataFrame) -> DataFrame:
+    """What requests are matched by, and each row's place in every order of ``orders`` (sort, direction).
+
+    There are at most two orders for each sortable column.
+    """
+    keyed = with_sort_keys(view.select(*SORTABLE).crossJoin(F.broadcast(orders)), F.col("sort"))
+    order = F.concat_ws(" ", "sort", "direction")
+    ranked = positions(keyed.select(order.alias("order"), "direction", *SORT_KEYS, "id"), ["order"], _sort_keys(F.col("direction")))
+    names = [x[0] for x in orders.select(order).collect()]
+    places = ranked.groupBy("id").agg(F.lit(0).alias("_none"), *(F.max(F.when(F.col("order") == x, F.col("position"))).alias(x) for x in names))
+    return view.select("id", *FILTER_INPUTS).join(places.drop("_none"), "id")
 
 
 _SQL_NUM = "CASE r_sort " + " ".join(
