@@ -21,7 +21,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     LongType,
@@ -40,7 +40,7 @@ from grantlake.operators.conform import (
     current_projects,
 )
 from grantlake.operators.dedupe import last_per_key
-from grantlake.operators.enrich import enriched_view
+from grantlake.operators.enrich import join_view, view_columns
 from grantlake.operators.upsert import count_staged, upsert
 from grantlake.plans import duck
 from grantlake.plans.classify import load_quality
@@ -187,9 +187,9 @@ def _markers(spark: SparkSession, base_dir: str) -> MarkerRules:
     return read_markers(read_ordered(spark, base_dir, INSTITUTION_MARKERS), "view")
 
 
-def publish_view(projects: DataFrame, grants: DataFrame, rules: MarkerRules) -> DataFrame:
+def publish_view(projects: DataFrame, grants: DataFrame, columns: list[Column]) -> DataFrame:
     """Register the enriched view over freshly read tables as ``enriched``."""
-    view = enriched_view(projects, grants, rules)
+    view = join_view(projects, grants, columns)
     view.createOrReplaceTempView("enriched")
     return view
 
@@ -201,7 +201,7 @@ def refresh_view(spark: SparkSession, wh: Warehouse, base_dir: str, rules: Marke
         projects = current_projects(read_table(spark, base_dir, PROJECT_EXPORT))
     if grants is None:
         grants = current_grants(read_table(spark, base_dir, GRANT_DUMP))
-    return publish_view(projects, grants, rules)
+    return publish_view(projects, grants, view_columns(rules))
 
 
 # ------------------------------------------------------------------ full build
@@ -241,7 +241,7 @@ def build_tables(
     ]
     append_audit(spark, wh, loads, "full build", restart=True)
     _write(coverage(projects.read(spark), grants.read(spark)), wh.new_version("coverage"))
-    return publish_view(projects.read(spark), grants.read(spark), rules)
+    return publish_view(projects.read(spark), grants.read(spark), view_columns(rules))
 
 
 def full_build(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> DataFrame:

@@ -64,10 +64,14 @@ class RangedTable:
 
     def read(self, spark: SparkSession, ranges: set[int] | None = None) -> DataFrame:
         """The rows of the given ranges, or of all."""
+        return self.left_of(self.history(spark, ranges))
+
+    def left_of(self, history: DataFrame) -> DataFrame:
+        """The rows of this version's ``history`` that are in the table."""
         stays = F.col(REPLACED).isNull()
         if self.load is not None:
             stays = (stays | (F.col(REPLACED) > self.load)) & (F.col(LOADED).isNull() | (F.col(LOADED) <= self.load))
-        return self.history(spark, ranges).where(stays).drop(LOADED, REPLACED)
+        return history.where(stays).drop(LOADED, REPLACED)
 
     def ranges_of(self, rows: DataFrame) -> set[int]:
         """The ranges that the keys of ``rows`` fall into."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantlake.operators.conform import EXPORT_TEXT_HEADERS, GRANT_COLUMNS
+from grantlake.operators import enrich
 from grantlake.plans import loads, refresh
 from grantlake.sources.tables import GRANT_DUMP, INSTITUTION_MARKERS, LOAD_HISTORY, PROJECT_EXPORT, table_path
 
@@ -49,6 +50,18 @@ def test_tables_are_written_once_for_all_files(spark, landed, tmp_path, job, ver
     assert {x: len(os.listdir(tmp_path / x / "manifests")) for x in versions} == versions
 
 
+def test_view_columns_are_made_once_for_all_files(spark, landed, tmp_path, monkeypatch):
+    made, published = [], []
+    label, publish = enrich.institution_label, refresh.publish_view
+    monkeypatch.setattr(enrich, "institution_label", lambda *x: made.append(x) or label(*x))
+    monkeypatch.setattr(refresh, "publish_view", lambda *x: published.append(publish(*x)))
+    refresh.warehouse_refresh(spark, landed, warehouse=str(tmp_path)).collect()
+    # One view for the build, and one set of columns for all later views.
+    assert len(made) == 2 and len(published) == FILES + DUMPS - 2
+    assert [x.count() for x in published] == [5 * n + 10 for n in range(1, FILES)] + [5 * FILES + 5] * (DUMPS - 1)
+    assert [x.where("is_erc = 1").count() for x in published] == [10] * (FILES - 1) + [5 * n + 10 for n in range(1, DUMPS)]
+
+
 def test_the_table_can_be_read_as_every_file_left_it(spark, landed, tmp_path):
     export = spark.read.parquet(table_path(landed, PROJECT_EXPORT))
     files = [x for x, _ in loads.landed_files(export)]
