@@ -19,7 +19,7 @@ from grantlake.functions.programme import (
     call_year_boundary,
     programme_label,
 )
-from grantlake.functions.text import clean_text, like_contains
+from grantlake.functions.text import WHITE_SPACE, clean_text, like_contains
 
 START = dt.date(2021, 3, 1)
 
@@ -96,6 +96,13 @@ def test_cleaning(spark, raw, text, integer, number):
     assert (row["t"], row["i"], row["n"]) == (text, integer, number)
 
 
+def test_every_white_space_is_stripped_at_both_ends(spark):
+    rows = [(f"{x}a{x}b{x}", f"a{x}b") for x in WHITE_SPACE] + [(WHITE_SPACE, None), ("é", "é"), (f"\u200b{WHITE_SPACE}", "\u200b")]
+    assert len(set(WHITE_SPACE)) == 25
+    found = spark.createDataFrame(rows, "r string, want string").select(clean_text("r"), "want").collect()
+    assert [x[0] for x in found] == [x.want for x in found]
+
+
 @pytest.mark.parametrize(
     "raw, expected",
     [
