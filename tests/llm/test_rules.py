@@ -200,13 +200,19 @@ def test_slopes_agree_with_small_steps():
 
 
 def test_training_sample_passes_over_texts_that_do_not_fit(spark):
-    assert toxicity.fitting([50, 3, 9, 4, 1], 10) == [1, 3, 4]
-    rows = [(k, "x" * (500 if k < 3 else 5), "en", 0) for k in range(40)] + [(7, "again", None, 0), (None, "no id", None, 0), (41, None, "en", 0)]
+    rows = [(k, "x" * (500 if k < 3 else 5), "en", 0) for k in range(40)] + [(7, "again, longer", None, 0), (None, "no id", None, 0), (41, None, "en", 0)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, draw int")
     labels = spark.createDataFrame([(k, k % 2) for k in range(40)] + [(4, 1), (5, None), (6, 9), (None, 1)], "doc_id long, toxic int")
-    found = toxicity.training_rows(documents, labels, characters=300)
-    assert len(found) == 37 and max(len(x.text) for x in found) == 5
-    assert len(toxicity.training_rows(documents, labels, rows=10)) == 10
+
+    def taken(texts, known):
+        found, toxic = toxicity.labelled_texts(texts, known)
+        return pa.table({"size": pa.array([len(x) for x in found.to_pylist()], pa.int64()), "toxic": toxic, "block": [len(found)] * len(found)})
+
+    # Every labelled text is used, however long it is and however small the blocks are.
+    for limits, most in (({}, 40), ({"size": 300}, 39), ({"rows": 10}, 39)):
+        found = toxicity.training_rows(documents, labels, **limits).applyInArrow(taken, "size long, toxic long, block long").collect()
+        assert len(found) == 40 and sorted(x["size"] for x in found) == [5] * 37 + [500] * 3
+        assert sum(x.toxic for x in found) == 21 and max(x.block for x in found) <= most
     model = toxicity.train_classifier(documents, labels.limit(0))
     assert (toxicity.scores(model, pa.array(["a", "", None])) < 0.5).all()
 
